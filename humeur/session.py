@@ -16,8 +16,8 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors, taken from ``spark.checkpoint.dir``.
 
-    On a cluster the setting names a shared file system.  When it is unset
-    (a local session), a fresh temporary folder is registered instead.
+    On a cluster the setting names a shared file system and is required.
+    Only a local session without the setting gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -28,6 +28,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="humeur-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/")
