@@ -9,7 +9,7 @@ narrow, shuffle-free projection usable on batches and streams alike.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ class FixedModel:
     weights: list[float]
     num_words: int = NUM_WORDS
     maxlen: int = MAXLEN
+    _encode: object = field(default=None, repr=False)
 
     @classmethod
     def load(cls, spark: SparkSession, word_index: DataFrame, model_weights: DataFrame,
@@ -41,9 +42,15 @@ class FixedModel:
             weights[int(r["word_id"])] = float(r["weight"])
         return cls(spark, vocab, weights, num_words, maxlen)
 
+    def encode(self, tokens: Column) -> Column:
+        """Ids of the known tokens, in order, unknown ones dropped."""
+        if self._encode is None:
+            self._encode = encoder(self.spark, self.vocab)
+        return self._encode(tokens)
+
     def ids(self, text: Column) -> Column:
         """Padded id sequence of the raw text (null text scores as empty)."""
-        raw = encoder(self.spark, self.vocab)(model_tokens(F.coalesce(text, F.lit(""))))
+        raw = self.encode(model_tokens(F.coalesce(text, F.lit(""))))
         return pad_sequence(raw, self.maxlen)
 
     def score_ids(self, ids: Column) -> Column:
