@@ -64,10 +64,11 @@ class FixedModel:
 
 
 def score_frame(model: FixedModel, df: DataFrame, text_col: str = "text",
-                keep_ids: bool = False) -> DataFrame:
-    """Add ``ids`` (optional), ``prediction``, ``predicted`` and ``sentiment``."""
+                keep_ids: bool = False, prediction: str = "prediction",
+                sentiment: str = "sentiment") -> DataFrame:
+    """Add ``ids`` (optional), the score, ``predicted`` and the sentiment name."""
     out = df.withColumn("ids", model.ids(F.col(text_col)))
-    out = out.withColumn("prediction", model.score_ids(F.col("ids")))
-    out = out.withColumn("predicted", predicted_class(F.col("prediction")))
-    out = out.withColumn("sentiment", sentiment_name(F.col("prediction")))
+    out = out.withColumn(prediction, model.score_ids(F.col("ids")))
+    out = out.withColumn("predicted", predicted_class(F.col(prediction)))
+    out = out.withColumn(sentiment, sentiment_name(F.col(prediction)))
     return out if keep_ids else out.drop("ids")
