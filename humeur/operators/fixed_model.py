@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from humeur.functions.text import model_tokens, predicted_class, sentiment_name
-from humeur.operators.vocabulary import MAXLEN, NUM_WORDS, encoder, pad_sequence, vocabulary_map
+from humeur.operators.vocabulary import (MAXLEN, NUM_WORDS, constant_doubles, encoder, pad_sequence,
+                                         vocabulary_map)
 
 
 @dataclass
@@ -55,7 +56,7 @@ class FixedModel:
 
     def score_ids(self, ids: Column) -> Column:
         """Probability of positive for a padded id sequence."""
-        w = F.lit(self.weights)
+        w = constant_doubles(self.weights)
         total = F.aggregate(ids, F.lit(0.0), lambda acc, i: acc + F.element_at(w, i + 1))
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
 

@@ -7,6 +7,8 @@ padding, and only ids below ``num_words`` are ever emitted.
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +99,17 @@ def texts_to_sequences(spark: SparkSession, text: Column, vocab: dict[str, int])
     return encoder(spark, vocab)(model_tokens(text))
 
 
+def constant_doubles(values: list[float]) -> Column:
+    """A constant array of doubles, folded once by the optimizer.
+
+    A Python list literal becomes one expression per element, which makes
+    analysing and compiling plans with thousands of weights slow; JSON text
+    parsed by ``from_json`` is a single literal that constant folding
+    turns into the array.
+    """
+    return F.from_json(F.lit(json.dumps([float(v) for v in values])), "array<double>")
+
+
 def pad_sequence(ids: Column, maxlen: int = MAXLEN) -> Column:
     """Keep the last ``maxlen`` ids and append zeros up to ``maxlen``."""
     n = F.size(ids)

@@ -2,14 +2,48 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by local Python workers.
+
+    Clusters receive the package with ``--py-files`` or an installed
+    wheel.  A local session started from a source checkout may not have it
+    on the workers' path, so it is zipped once into the session's working
+    folder and added to the context.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED or not sc.master.startswith("local"):
+        return
+    _SHIPPED.add(key)
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    paths = os.environ.get("PYTHONPATH", "").split(os.pathsep)
+    if any(os.path.abspath(p) == parent for p in paths if p):
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="humeur-pkg-"), "humeur.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``root``."""
+    ship_package(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
