@@ -179,3 +179,15 @@ def pad_sequences(spark: SparkSession, root: str, maxlen: int = V.MAXLEN) -> Dat
         "tweet_id", V.texts_to_sequences(spark, F.coalesce(F.col("text"), F.lit("")), vocab).alias("raw"))
     return raw.select("tweet_id", V.pad_sequence(F.col("raw"), maxlen).alias("ids"),
                       F.size("raw").cast("int").alias("n_ids"))
+
+
+# Reference SQL (DuckDB dialect) for the corpus queries SQL can state exactly.
+CLASS_DISTRIBUTION_SQL = """
+SELECT CASE WHEN label = 1 THEN 'Positif' ELSE 'Negatif' END AS sentiment, count(*) AS n
+FROM labelled_tweets
+GROUP BY 1
+"""
+
+REMOVE_DIGITS_SQL = """
+SELECT tweet_id, regexp_replace(text, '[0-9]', '', 'g') AS cleaned_text FROM labelled_tweets
+"""

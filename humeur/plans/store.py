@@ -70,3 +70,41 @@ def vocabulary_roundtrip(spark: SparkSession, root: str, num_words: int = NUM_WO
     path = run_folder(spark, "vocabulary")
     save_vocabulary(table(spark, root, "word_index"), path, num_words)
     return load_vocabulary(spark, path)
+
+
+# Reference SQL (DuckDB dialect) stating what the read-only store queries return.
+DAILY_SENTIMENT_SQL = r"""
+SELECT CASE WHEN regexp_full_match(created_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}')
+            THEN TRY_CAST(substr(created_at, 1, 10) AS DATE) END AS day,
+       sentiment,
+       count(*) AS n,
+       count(*) FILTER (WHERE NOT isnan(prediction)) AS n_scored,
+       avg(prediction) FILTER (WHERE NOT isnan(prediction)) AS mean_prediction
+FROM scored_history
+GROUP BY ALL
+"""
+
+RECONCILE_SINKS_SQL = """
+WITH t AS (SELECT created_at, text, payload, count(*) AS n FROM scored_history GROUP BY ALL),
+     d AS (SELECT date AS created_at, text, payload, count(*) AS n FROM sentiment_docs GROUP BY ALL)
+SELECT coalesce(t.created_at, d.created_at) AS created_at, coalesce(t.text, d.text) AS text,
+       coalesce(t.payload, d.payload) AS payload,
+       coalesce(t.n, 0) AS n_table, coalesce(d.n, 0) AS n_docs
+FROM t FULL JOIN d
+  ON t.created_at IS NOT DISTINCT FROM d.created_at AND t.text IS NOT DISTINCT FROM d.text
+ AND t.payload IS NOT DISTINCT FROM d.payload
+WHERE coalesce(t.n, 0) <> coalesce(d.n, 0)
+"""
+
+THRESHOLD_SENTIMENT_SQL = """
+SELECT _id, prediction,
+       CASE WHEN prediction > 0.5 AND NOT isnan(prediction) THEN 1 ELSE 0 END AS predicted,
+       CASE WHEN prediction > 0.5 AND NOT isnan(prediction) THEN 'Positif' ELSE 'Négatif' END AS name,
+       (CASE WHEN prediction > 0.5 AND NOT isnan(prediction) THEN 'Positif' ELSE 'Négatif' END) = sentiment
+         AS agrees
+FROM sentiment_docs
+"""
+
+VOCABULARY_ROUNDTRIP_SQL = """
+SELECT word, word_id, word_count FROM word_index WHERE word_id BETWEEN 1 AND 4999
+"""
