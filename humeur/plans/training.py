@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from humeur.functions import text as T
 from humeur.operators import metrics as M
+from humeur.operators.embeddings import word_vectors
 from humeur.operators import training as TR
 from humeur.operators import vocabulary as V
 from humeur.operators.artefacts import load_vocabulary, save_vocabulary
@@ -176,3 +177,10 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     loaded = TR.BagModel.load(spark, path)
     return seqs.select("tweet_id", model.score_ids(F.col("ids")).alias("prediction_before"),
                        loaded.score_ids(F.col("ids")).alias("prediction_after"))
+
+
+def train_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """A 32-wide vector for each capped-vocabulary word, learned from the cleaned corpus."""
+    cleaned = cleaned_corpus(spark, root)
+    vocab = V.capped_vocabulary(cleaned).checkpoint(eager=True)
+    return word_vectors(cleaned, vocab)
