@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -218,3 +218,88 @@ def word_length_density(corpus: DataFrame, points: int = 200) -> DataFrame:
             .agg(F.sum(F.col("cnt") * F.exp(-0.5 * z * z)).alias("k")))
     return dens.select("label", F.col("point").cast("int"), F.col("gx").alias("x"),
                        (F.col("k") / (F.col("n") * F.col("bw") * math.sqrt(2 * math.pi))).alias("density"))
+
+
+# A word-cloud term: a word character, then word characters or apostrophes.
+CLOUD_TERM = r"(?U)\w[\w']*"
+
+
+def _llr(k: Column, n: Column, x: Column) -> Column:
+    """Log-likelihood of k successes in n trials at rate x, rates clamped away from 0 and 1."""
+    return F.log(F.greatest(x, F.lit(1e-10))) * k + F.log(F.greatest(1 - x, F.lit(1e-10))) * (n - k)
+
+
+def term_weights(corpus: DataFrame, k: int = 200, threshold: float = 30.0) -> DataFrame:
+    """Word-cloud weights per class: the k leading terms and collocated pairs.
+
+    Terms are runs of word characters and apostrophes; digit-only terms are
+    dropped and a trailing "'s" is removed.  Case variants count as one
+    term shown in its most frequent form.  Adjacent pairs within a text are
+    kept as collocations when Dunning's log-likelihood ratio exceeds
+    ``threshold``; their counts are taken from their words.  Each weight is
+    the count divided by the class's largest count.
+    """
+    rows = corpus.where(F.col("label").isin(*LABELS) & F.col("text").isNotNull())
+    terms = F.filter(F.transform(F.regexp_extract_all(F.col("text"), F.lit(CLOUD_TERM), 0),
+                                 lambda t: F.regexp_replace(t, "'[sS]$", "")),
+                     lambda t: ~t.rlike(r"^\d+$") & (F.length(t) > 0))
+    seq = rows.select(F.col("label").cast("int").alias("label"), terms.alias("t"))
+    forms = seq.select("label", F.explode("t").alias("form")).groupBy("label", "form").count()
+    unigrams = forms.groupBy("label", F.lower("form").alias("key")).agg(
+        F.sum("count").alias("c"), F.max_by("form", F.struct("count", F.col("form"))).alias("term"))
+    totals = unigrams.groupBy("label").agg(F.sum("c").alias("n"))
+    pairs = seq.select("label", F.explode(F.arrays_zip(
+        F.transform(F.slice("t", 1, F.greatest(F.size("t") - 1, F.lit(0))), lambda w: F.lower(w)).alias("a"),
+        F.transform(F.slice("t", 2, F.greatest(F.size("t") - 1, F.lit(0))), lambda w: F.lower(w)).alias("b")))
+        .alias("p")).where(F.col("p.a").isNotNull() & F.col("p.b").isNotNull())
+    pairs = pairs.groupBy("label", F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(
+        F.count(F.lit(1)).alias("c12"))
+    u = unigrams.select("label", "key", "c", "term")
+    scored = (pairs.join(totals, "label")
+              .join(u.select("label", F.col("key").alias("a"), F.col("c").alias("c1"), F.col("term").alias("ta")),
+                    ["label", "a"])
+              .join(u.select("label", F.col("key").alias("b"), F.col("c").alias("c2"), F.col("term").alias("tb")),
+                    ["label", "b"]))
+    c12, c1, c2, n = (F.col(x).cast("double") for x in ("c12", "c1", "c2", "n"))
+    p, p1, p2 = c2 / n, c12 / c1, (c2 - c12) / F.greatest(n - c1, F.lit(1.0))
+    llr = -2 * (_llr(c12, c1, p) + _llr(c2 - c12, n - c1, p) - _llr(c12, c1, p1) - _llr(c2 - c12, n - c1, p2))
+    kept = scored.where((F.col("a") != F.col("b")) & (llr > threshold))
+    used = (kept.select("label", F.explode(F.array("a", "b")).alias("key"), "c12")
+            .groupBy("label", "key").agg(F.sum("c12").alias("used")))
+    singles = (u.join(used, ["label", "key"], "left")
+               .select("label", "term", (F.col("c") - F.coalesce(F.col("used"), F.lit(0))).alias("count"),
+                       F.lit(False).alias("is_pair")).where(F.col("count") > 0))
+    doubles = kept.select("label", F.concat_ws(" ", "ta", "tb").alias("term"), F.col("c12").alias("count"),
+                          F.lit(True).alias("is_pair"))
+    all_terms = singles.unionByName(doubles)
+    w = Window.partitionBy("label").orderBy(F.col("count").desc(), F.col("term"))
+    top = all_terms.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    top = top.withColumn("weight", F.col("count") / F.max("count").over(Window.partitionBy("label")))
+    return top.select("label", F.col("rank").cast("int"), "term", F.col("count").cast("bigint"), "weight",
+                      "is_pair")
+
+
+def profile(corpus: DataFrame, k: int = 20) -> DataFrame:
+    """The whole corpus profile as one long table (section, label, position, item, value).
+
+    Sections: class counts, leading words, word-cloud weights, histogram
+    bins (item is the bin's lower edge) and density points (item is x).
+    """
+    def part(df, section, label, position, item, value):
+        return df.select(F.lit(section).alias("section"), label.cast("int").alias("label"),
+                         position.cast("int").alias("position"), item.cast("string").alias("item"),
+                         value.cast("double").alias("value"))
+
+    classes = class_distribution(corpus)
+    top = top_words_per_label(corpus, k)
+    cloud = term_weights(corpus)
+    hist = word_length_histogram(corpus)
+    dens = word_length_density(corpus)
+    name_to_label = F.when(F.col("sentiment") == "Positif", 1).otherwise(0)
+    return (part(classes, "class_count", name_to_label, F.lit(None), F.col("sentiment"), F.col("n"))
+            .unionByName(part(top, "top_word", name_to_label, F.col("rank"), F.col("word"), F.col("frequency")))
+            .unionByName(part(cloud, "term_weight", F.col("label"), F.col("rank"), F.col("term"), F.col("weight")))
+            .unionByName(part(hist, "length_histogram", F.col("label"), F.col("bin"), F.col("lower"),
+                              F.col("density")))
+            .unionByName(part(dens, "length_density", F.col("label"), F.col("point"), F.col("x"),
+                              F.col("density"))))

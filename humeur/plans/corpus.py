@@ -144,6 +144,16 @@ def word_length_density(spark: SparkSession, root: str) -> DataFrame:
     return P.word_length_density(corpus(spark, root))
 
 
+def term_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Word-cloud term weights per class, collocated pairs included."""
+    return P.term_weights(corpus(spark, root))
+
+
+def profile_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """The notebook's corpus profile as one long table."""
+    return P.profile(corpus(spark, root))
+
+
 def fit_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Tokenizer vocabulary fitted on every non-null corpus text."""
     return V.fit_vocabulary(corpus(spark, root))
