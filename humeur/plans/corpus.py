@@ -144,6 +144,27 @@ def word_length_density(spark: SparkSession, root: str) -> DataFrame:
     return P.word_length_density(corpus(spark, root))
 
 
+def preview_rows(spark: SparkSession, root: str, n: int = 6) -> DataFrame:
+    """The first ``n`` corpus rows by tweet id, as the notebook previews the table.
+
+    A top-n: each task keeps its n smallest ids and one task merges them.
+    """
+    rows = corpus(spark, root).select(
+        "tweet_id", "label", "text", T.label_name(F.col("label")).alias("sentiment"))
+    return rows.orderBy("tweet_id").limit(n)
+
+
+def most_common_words(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw word of each class, by falling count, ties by first appearance.
+
+    The ordering is a range-partitioned sort, so no class is gathered in
+    one task.
+    """
+    freq = P.word_frequency(corpus(spark, root))
+    return freq.orderBy("label", F.col("frequency").desc(), F.col("first.tweet_id"), F.col("first.pos")) \
+        .select("label", "word", "frequency")
+
+
 def term_weights(spark: SparkSession, root: str) -> DataFrame:
     """Word-cloud term weights per class, collocated pairs included."""
     return P.term_weights(corpus(spark, root))
