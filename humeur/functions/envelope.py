@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from humeur.session import fence
+
 # Rejection reasons of a topic record, in the order they are tested.
 EMPTY, NOT_JSON, NO_TEXT = "empty", "not_json", "no_text"
 
@@ -58,8 +60,12 @@ def decode(value: Column) -> Column:
 
 
 def decoded_records(records):
-    """Topic records with ``accepted``, ``reason`` and the three envelope fields."""
-    d = records.withColumn("_env", decode(F.col("value")))
+    """Topic records with ``accepted``, ``reason`` and the three envelope fields.
+
+    Each value is decoded once; the fence keeps filters on the result from
+    being rewritten into a second decode.
+    """
+    d = fence(records.withColumn("_env", decode(F.col("value"))))
     return d.select(
         "*", F.col("_env.reason").alias("reason"), F.col("_env.reason").isNull().alias("accepted"),
         F.col("_env.created_at").alias("created_at"), F.col("_env.text").alias("text"),

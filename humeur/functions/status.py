@@ -16,6 +16,7 @@ from pyspark.sql.types import (BooleanType, LongType, StringType, StructField,
                                StructType)
 
 from humeur.functions.text import word_runs
+from humeur.session import fence
 
 # The extended form of a post, present when its text exceeds the short limit.
 _EXTENDED = StructType([StructField("full_text", StringType())])
@@ -120,6 +121,10 @@ def reject_reason(line: Column, post: Column) -> Column:
 
 
 def with_post(df, line_col: str = "line"):
-    """Add the parsed ``post`` struct and the rejection ``reason`` to landed lines."""
+    """Add the parsed ``post`` struct and the rejection ``reason`` to landed lines.
+
+    Each line is parsed once; the fence keeps filters on the result from
+    being rewritten into a second parse.
+    """
     out = df.withColumn("post", parse_post(F.col(line_col)))
-    return out.withColumn("reason", reject_reason(F.col(line_col), F.col("post")))
+    return fence(out.withColumn("reason", reject_reason(F.col(line_col), F.col("post"))))

@@ -8,6 +8,7 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 _SHIPPED: set[str] = set()
@@ -41,10 +42,39 @@ def ship_package(spark: SparkSession) -> None:
     sc.addPyFile(archive)
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Keep later filters above this point of the plan.
+
+    The optimizer moves deterministic filters below projections and
+    repartitions, inlining the expressions they use; an expensive parse
+    computed once here would then also run inside the filter, and work
+    meant to follow a redistribution would run before it.  A filter on a
+    nondeterministic, always-true condition cannot be crossed; the
+    partition id is used because the optimizer folds comparisons on the
+    known range of ``rand``.
+    """
+    return df.where(F.spark_partition_id() >= F.lit(0))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as a few large row groups is read by a few tasks, and
+    the parsing, regex and Python work that follows stays narrow, so it
+    would run on those few tasks.  Such a scan is redistributed round-robin
+    over the default parallelism.  A large table already yields many
+    partitions and is left as it is, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return fence(df.repartition(target))
+    return df
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored under ``root``."""
+    """Read the Parquet table ``name`` stored under ``root``, spread over the cores."""
     ship_package(spark)
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
 
 
 def shared_root(spark: SparkSession) -> str:
