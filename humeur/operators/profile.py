@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from humeur.functions.text import label_name, mean_word_length, model_tokens, split_words
+from humeur.operators.ranking import running_sum
 
 LABELS = (0, 1)
 
@@ -125,9 +126,14 @@ def approx_word_length_quantiles(corpus: DataFrame, accuracy: int = 10000) -> Da
 
 
 def _exact_quantiles(values: DataFrame, qs: list[float]) -> DataFrame:
-    """Linear-interpolated quantiles per label from (label, x, cnt) rows."""
-    w = Window.partitionBy("label").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = values.withColumn("upto", F.sum("cnt").over(w)).withColumn("before", F.col("upto") - F.col("cnt"))
+    """Linear-interpolated quantiles per label from (label, x, cnt) rows.
+
+    Cumulative counts come from a distributed running sum over the sorted
+    distinct values; the few (label, quantile) targets are broadcast to
+    find the values at the two ranks around each quantile.
+    """
+    cum = running_sum(values, "label", [F.col("x")], "cnt", "upto") \
+        .withColumn("before", F.col("upto") - F.col("cnt"))
     totals = values.groupBy("label").agg(F.sum("cnt").alias("n"))
     targets = totals.select("label", "n", F.explode(F.array(*[F.lit(q) for q in qs])).alias("q"))
     targets = targets.select("label", "n", "q", ((F.col("n") - 1) * F.col("q")).alias("h"))
@@ -135,9 +141,10 @@ def _exact_quantiles(values: DataFrame, qs: list[float]) -> DataFrame:
                              F.least(F.floor("h") + 1, F.col("n") - 1).alias("k1"))
 
     def value_at(k: str, name: str) -> DataFrame:
-        return (targets.alias("t").join(cum.alias("c"), "label")
-                .where((F.col("c.before") <= F.col(f"t.{k}")) & (F.col(f"t.{k}") < F.col("c.upto")))
-                .select("label", "q", F.col("c.x").alias(name)))
+        t = F.broadcast(targets.select("label", "q", F.col(k).alias("k")))
+        return (cum.join(t, "label")
+                .where((F.col("before") <= F.col("k")) & (F.col("k") < F.col("upto")))
+                .select("label", "q", F.col("x").alias(name)))
 
     lo = value_at("k0", "x0")
     hi = value_at("k1", "x1")
@@ -213,7 +220,9 @@ def word_length_density(corpus: DataFrame, points: int = 200) -> DataFrame:
     grid = grid.select("label", "n", "bw", "point",
                        (F.col("g0") + F.col("point") * (F.col("g1") - F.col("g0")) / (points - 1)).alias("gx"))
     z = (F.col("gx") - F.col("x")) / F.col("bw")
-    dens = (grid.join(values, "label")
+    # The grid is at most two classes by ``points`` rows, so it is broadcast
+    # and every task sums its own values' kernels before one small shuffle.
+    dens = (values.join(F.broadcast(grid), "label")
             .groupBy("label", "point", "gx", "n", "bw")
             .agg(F.sum(F.col("cnt") * F.exp(-0.5 * z * z)).alias("k")))
     return dens.select("label", F.col("point").cast("int"), F.col("gx").alias("x"),
@@ -255,7 +264,7 @@ def term_weights(corpus: DataFrame, k: int = 200, threshold: float = 30.0) -> Da
     pairs = pairs.groupBy("label", F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(
         F.count(F.lit(1)).alias("c12"))
     u = unigrams.select("label", "key", "c", "term")
-    scored = (pairs.join(totals, "label")
+    scored = (pairs.join(F.broadcast(totals), "label")
               .join(u.select("label", F.col("key").alias("a"), F.col("c").alias("c1"), F.col("term").alias("ta")),
                     ["label", "a"])
               .join(u.select("label", F.col("key").alias("b"), F.col("c").alias("c2"), F.col("term").alias("tb")),

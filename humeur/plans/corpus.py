@@ -189,11 +189,15 @@ def vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
     """Distinct tokens, texts and token occurrences of the corpus."""
     rows = corpus(spark, root).where(F.col("text").isNotNull())
     toks = rows.select(T.model_tokens(F.col("text")).alias("t"))
-    per_text = toks.agg(F.count(F.lit(1)).alias("n_texts"), F.sum(F.size("t")).alias("n_tokens"))
-    distinct = toks.select(F.explode("t").alias("w")).agg(F.count_distinct("w").alias("n_words"))
-    return distinct.crossJoin(per_text).select(
-        F.col("n_words").cast("bigint"), F.col("n_texts").cast("bigint"),
-        F.coalesce(F.col("n_tokens"), F.lit(0)).cast("bigint").alias("n_tokens"))
+    per_text = toks.agg(F.lit(None).cast("bigint").alias("n_words"), F.count(F.lit(1)).alias("n_texts"),
+                        F.sum(F.size("t")).alias("n_tokens"))
+    distinct = toks.select(F.explode("t").alias("w")).agg(
+        F.count_distinct("w").alias("n_words"), F.lit(None).cast("bigint").alias("n_texts"),
+        F.lit(None).cast("bigint").alias("n_tokens"))
+    both = distinct.unionByName(per_text)
+    return both.agg(F.max("n_words").cast("bigint").alias("n_words"),
+                    F.max("n_texts").cast("bigint").alias("n_texts"),
+                    F.coalesce(F.max("n_tokens"), F.lit(0)).cast("bigint").alias("n_tokens"))
 
 
 def texts_to_sequences(spark: SparkSession, root: str, num_words: int = V.NUM_WORDS) -> DataFrame:
