@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
@@ -148,7 +149,9 @@ def train(sequences: DataFrame, rounds: int = 30, num_words: int = NUM_WORDS,
     bags = sequences.select(
         F.col("label").cast("double").alias("label"), "split",
         F.array_distinct(F.filter("ids", lambda i: (i > 0) & (i < num_words))).alias("ids"))
-    bags = bags.checkpoint(eager=True)
+    # Checkpointed so a lost executor re-reads the same rows, and cached so
+    # the rounds read them from memory.
+    bags = bags.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {r["split"]: r["count"] for r in bags.groupBy("split").count().collect()}
     n_train, n_valid = sizes.get("train", 0), sizes.get("valid", 0)
     if n_train == 0:
@@ -179,4 +182,5 @@ def train(sequences: DataFrame, rounds: int = 30, num_words: int = NUM_WORDS,
             v[j] = b2 * v[j] + (1 - b2) * gj * gj
             params[j] -= learning_rate * (m[j] / (1 - b1 ** r)) / (math.sqrt(v[j] / (1 - b2 ** r)) + eps)
         model = BagModel(params[:num_words], params[num_words], num_words, model.history)
+    bags.unpersist()
     return model
