@@ -216,7 +216,8 @@ def pad_sequences(spark: SparkSession, root: str, maxlen: int = V.MAXLEN) -> Dat
                       F.size("raw").cast("int").alias("n_ids"))
 
 
-# Reference SQL (DuckDB dialect) for the corpus queries SQL can state exactly.
+# DuckDB SQL stating what the corpus queries return, where SQL can state it exactly;
+# the tests compare the queries with it.
 CLASS_DISTRIBUTION_SQL = """
 SELECT CASE WHEN label = 1 THEN 'Positif' ELSE 'Negatif' END AS sentiment, count(*) AS n
 FROM labelled_tweets

@@ -72,7 +72,8 @@ def vocabulary_roundtrip(spark: SparkSession, root: str, num_words: int = NUM_WO
     return load_vocabulary(spark, path)
 
 
-# Reference SQL (DuckDB dialect) stating what the read-only store queries return.
+# DuckDB SQL stating what the read-only store queries return; the tests compare the
+# queries with it.
 DAILY_SENTIMENT_SQL = r"""
 SELECT CASE WHEN regexp_full_match(created_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}')
             THEN TRY_CAST(substr(created_at, 1, 10) AS DATE) END AS day,

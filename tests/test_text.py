@@ -34,7 +34,9 @@ def test_remove_tags_and_mentions(spark):
 
 
 def test_remove_stopwords(spark):
-    fn = lambda c: T.remove_stopwords(c, ["le", "de"])
+    def fn(c):
+        return T.remove_stopwords(c, ["le", "de"])
+
     assert apply(spark, fn, ["Le vaccin  de la covid", "", None]) == ["vaccin la covid", "", None]
 
 
