@@ -15,19 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from humeur.functions.text import model_tokens
+from humeur.session import small_list
 
 WIDTH = 32
 
 
 def word_vectors(texts: DataFrame, vocab: DataFrame, width: int = WIDTH, seed: int = 42,
-                 window: int = 5, iterations: int = 1) -> DataFrame:
+                 window: int = 5, iterations: int = 1, max_words: int = 100_000) -> DataFrame:
     """(word, word_id, vector) for every vocabulary word seen in ``texts``.
 
     ``vocab`` holds the capped vocabulary (word, word_id); it is bounded by
-    the word cap and broadcast to filter the tokens.
+    the word cap and broadcast to filter the tokens. A vocabulary of more
+    than ``max_words`` words is refused rather than shipped to every task.
     """
     known = F.broadcast(vocab.select("word", "word_id"))
-    words = {r["word"]: 1 for r in vocab.select("word").collect()}
+    words = {w: 1 for w in small_list(vocab, "word", max_words)}
     # One folded map literal; a list of thousands of literals is slow to plan.
     lookup = F.from_json(F.lit(json.dumps(words)), "map<string,int>")
     tokens = texts.select(F.filter(model_tokens(F.col("text")),
