@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from humeur.functions.text import label_name, mean_word_length, model_tokens, split_words
-from humeur.operators.ranking import running_sum
+from humeur.operators.ranking import first_seen, running_sum, unpack_first
 
 LABELS = (0, 1)
 
@@ -46,9 +46,10 @@ def words_with_position(corpus: DataFrame) -> DataFrame:
 
 def word_frequency(corpus: DataFrame) -> DataFrame:
     """Occurrences of each raw word per class, with its first appearance."""
-    return (words_with_position(corpus).groupBy("label", "word")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("frequency"),
-                 F.min(F.struct("tweet_id", "pos")).alias("first")))
+    counts = (words_with_position(corpus).groupBy("label", "word")
+              .agg(F.count(F.lit(1)).cast("bigint").alias("frequency"),
+                   first_seen("tweet_id", "pos").alias("first")))
+    return counts.withColumn("first", unpack_first(F.col("first"), "tweet_id", "pos"))
 
 
 def top_words_per_label(corpus: DataFrame, k: int = 20) -> DataFrame:

@@ -11,6 +11,7 @@ them between the two passes.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,30 @@ from humeur.session import shared_root
 _LOCAL_BITS = 33
 
 
+# A (key, position) pair packed into one exact decimal, key * 10^10 + position,
+# keeps its (key, position) order.  A minimum over it runs as a hash aggregate,
+# where a minimum over a struct needs a sort of every row in each task.  A
+# null key packs below every real key, as a null struct field sorts first.
+_POS_SCALE = Decimal(10 ** 10)
+_NULL_KEY = Decimal(-(10 ** 30))
+_BIG = "decimal(38,0)"
+
+
+def first_seen(key: str, pos: str) -> Column:
+    """Aggregate: the smallest (key, pos) pair of a group, packed."""
+    packed = F.when(F.col(key).isNull(), F.lit(_NULL_KEY).cast(_BIG) + F.col(pos).cast(_BIG)) \
+        .otherwise(F.col(key).cast(_BIG) * F.lit(_POS_SCALE).cast(_BIG) + F.col(pos).cast(_BIG))
+    return F.min(packed)
+
+
+def unpack_first(packed: Column, key: str, pos: str) -> Column:
+    """The struct (key, pos) of a pair packed by ``first_seen``."""
+    at = F.pmod(packed, F.lit(_POS_SCALE).cast(_BIG))
+    k = F.when(packed < F.lit(_NULL_KEY / 10).cast(_BIG), F.lit(None)) \
+        .otherwise(((packed - at) / F.lit(_POS_SCALE)).cast("bigint"))
+    return F.struct(k.alias(key), at.cast("int").alias(pos))
+
+
 def _sorted(df: DataFrame, order: list[Column], mid: str) -> DataFrame:
     shared_root(df.sparkSession)
     rows = df.orderBy(*order).withColumn(mid, F.monotonically_increasing_id())

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 from pyspark.sql.window import Window
 
 from humeur.functions.text import model_tokens
-from humeur.operators.ranking import consecutive_ids
+from humeur.operators.ranking import consecutive_ids, first_seen, unpack_first
 
 NUM_WORDS = 5000
 MAXLEN = 280
@@ -27,9 +27,9 @@ def token_counts(df: DataFrame, text_col: str = "text", key_col: str = "tweet_id
     """One row per token: its count and first occurrence (key, then position)."""
     exploded = df.where(F.col(text_col).isNotNull()).select(
         F.col(key_col).alias("key"), F.posexplode(model_tokens(F.col(text_col))).alias("pos", "word"))
-    return exploded.groupBy("word").agg(
-        F.count(F.lit(1)).alias("word_count"),
-        F.min(F.struct("key", "pos")).alias("first"))
+    counts = exploded.groupBy("word").agg(
+        F.count(F.lit(1)).alias("word_count"), first_seen("key", "pos").alias("first"))
+    return counts.withColumn("first", unpack_first(F.col("first"), "key", "pos"))
 
 
 def _vocab_order() -> list[Column]:
