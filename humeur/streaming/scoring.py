@@ -3,7 +3,7 @@
 Records are read as a stream with the topic's declared schema.  Copies of
 a (partition, offset) are dropped with streaming deduplication keyed by
 the record coordinates (use the RocksDB state store provider at scale;
-its state is one small key per record).  Each micro-batch is scored once,
+its state is one small key per record, bounded when a dedup delay is set).  Each micro-batch is scored once,
 cached, and written to both sinks into folders named after the batch id
 with overwrite, documents first: a batch replayed after a stop between
 the two writes rewrites both, so the sinks heal and never double up.
@@ -28,10 +28,24 @@ from humeur.streaming.ingest import batch_folder, stream_parquet
 ISO_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 
 
-def read_records(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """Topic records under ``source`` as a stream, one row per (partition, offset)."""
+def read_records(spark: SparkSession, source: str, files_per_batch: int | None = None,
+                 dedup_delay: str | None = None) -> DataFrame:
+    """Topic records under ``source`` as a stream, one row per (partition, offset).
+
+    Without ``dedup_delay`` every key seen is kept in state, so a copy is
+    dropped however late it comes.  With a delay such as ``"1 hour"``, copies
+    are dropped when their broker timestamps lie within that delay of the
+    first one, and keys older than the watermark leave the state store, so
+    state stays bounded on an endless topic.
+    """
     records = stream_parquet(spark, source, files_per_batch)
-    return records.dropDuplicates(["topic", "partition", "offset"])
+    keys = ["topic", "partition", "offset"]
+    if dedup_delay is None:
+        return records.dropDuplicates(keys)
+    # The broker time is a UTC wall time without zone; a watermark needs an instant.
+    event_time = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col("timestamp")).cast("timestamp")
+    timed = records.withColumn("_event_time", event_time).withWatermark("_event_time", dedup_delay)
+    return timed.dropDuplicatesWithinWatermark(keys).drop("_event_time")
 
 
 def scored_records(records: DataFrame, prediction: Callable[[Column], Column],
