@@ -86,10 +86,10 @@ def best_fit(sizes: np.ndarray, length: int) -> list[list[int]]:
 
 def _merge(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Pack the sequences of one task into each other."""
-    whole = pa.Table.from_batches(list(batches))
-    if not whole.num_rows:
+    held = [b for b in batches if b.num_rows]
+    if not held:
         return
-    whole = whole.combine_chunks()
+    whole = pa.Table.from_batches(held).combine_chunks()
     pieces, fill = whole["pieces"].chunk(0), whole["fill"].to_numpy()
     offsets = pieces.offsets.to_numpy()
     bins = best_fit(fill, length)
