@@ -101,7 +101,8 @@ def count_hashes(texts: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[n
         number = key[0].as_py()
         save_array(folder, f"keys-{number}", keys[keep])
         for i, s in enumerate(sums):
-            save_array(folder, f"sums{i}-{number}", s[keep])
+            small = np.float32 if columns > 1 else np.min_scalar_type(int(s.max()))
+            save_array(folder, f"sums{i}-{number}", s[keep].astype(small))
         totals = [len(keys), int(first.sum()), *(int((first == k).sum()) for k in (1, 2, 3, 4))]
         return pa.table({"range": pa.array([number], pa.int32()),
                          "totals": pa.array([totals], pa.list_(pa.int64()))})
