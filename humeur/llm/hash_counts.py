@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from humeur.llm.shared import array_folder, open_array, save_array, shuffle_partitions
+from humeur.llm.words import small_batches
 
-_FLUSH = 4_000_000
+#: Numbers held by a task before it sends its blocks.
+_FLUSH = 6_000_000
 
 
 def sum_by_key(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -54,12 +56,13 @@ def count_hashes(texts: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[n
     Returns the folder and totals: entries, sum of the first column, and how
     many entries have the first sum 1, 2, 3 and 4 (before ``least``).
     """
-    spark = texts.sparkSession
+    spark, by_text = texts.sparkSession, "text" in texts.columns
     ranges = shuffle_partitions(spark)
     folder = array_folder(spark, job)
     drop = np.uint64(64 - bits)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = small_batches(batches) if by_text else batches
         held: list[tuple[np.ndarray, ...]] = []
         size = 0
 
@@ -79,7 +82,7 @@ def count_hashes(texts: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[n
                 continue
             sums = sums or [np.ones(len(keys), np.uint32)]
             held.append(sum_by_key(keys >> drop, *sums))
-            size += len(held[-1][0])
+            size += len(held[-1][0]) * (1 + columns)
             if size >= _FLUSH:
                 yield flush()
                 held, size = [], 0

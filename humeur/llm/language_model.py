@@ -27,11 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from humeur.llm.hash_counts import count_hashes, open_counts
-from humeur.llm.words import mix, text_of, word_hashes
+from humeur.llm.words import mix, small_batches, text_of, word_hashes
 from humeur.session import table
 
 _END = np.uint64(0xA24BAED4963EE407)
-_ROWS = 2000
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -116,15 +115,13 @@ def score(docs: DataFrame, model: BigramModel) -> DataFrame:
     """Per row of ``docs`` (doc_id, text) its tokens, how many are known, and log10 probabilities."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         floor = np.log10(model.n_tokens + 0.1 * (model.n_words + 1))
-        for batch in batches:
-            for at in range(0, batch.num_rows, _ROWS):
-                part = batch.slice(at, _ROWS)
-                found, counts = tokens(part["text"])
-                starts = np.cumsum(counts) - counts
-                seen, logs = model.log_probabilities(found)
-                sums = [np.add.reduceat(x, starts) for x in ((seen > 0).astype(np.int64), np.log10(seen + 0.1) - floor, logs)]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(counts), *map(pa.array, sums)],
-                                                 names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        for batch in small_batches(batches):
+            found, counts = tokens(batch["text"])
+            starts = np.cumsum(counts) - counts
+            seen, logs = model.log_probabilities(found)
+            sums = [np.add.reduceat(x, starts) for x in ((seen > 0).astype(np.int64), np.log10(seen + 0.1) - floor, logs)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts), *map(pa.array, sums)],
+                                             names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInArrow(measure, "doc_id long, n_tokens long, n_known long, base_score double, score double"))

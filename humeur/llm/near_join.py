@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from humeur.llm.components import components
 from humeur.llm.hash_counts import count_hashes, open_counts
 from humeur.llm.shared import write_table
-from humeur.llm.words import distinct, mix, shingles, word_hashes
+from humeur.llm.words import distinct, mix, shingles, small_batches, word_hashes
 from humeur.session import table
 
 #: Candidates that a prefix may meet before it is lengthened by one match, and the most matches asked for.
@@ -87,7 +87,7 @@ def _sketch(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataF
         return [shingle_sets(batch["text"], width)[0]]
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             values, counts = shingle_sets(batch["text"], width)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(set_keys(values, counts).view(np.int64)),
                                               pa.array(counts)], names=["doc_id", "set_key", "n"])
@@ -100,7 +100,7 @@ def _sketch(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataF
     first = keys.where("n > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             values, counts = shingle_sets(batch["text"], width)
             keys = set_keys(values, counts)
             copies = np.maximum(open_counts(same).get(keys)[0], 1)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from humeur.llm.shared import shuffle_partitions, write_table
-from humeur.llm.words import mix, shingles, word_hashes
+from humeur.llm.words import mix, shingles, small_parts, word_hashes
 from humeur.session import table
 
 BITS = 128
@@ -38,6 +38,11 @@ _PRINT = StructType([StructField("hi", LongType()), StructField("lo", LongType()
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
     """Two 64-bit numbers per text."""
+    parts = [_fingerprints(texts.slice(at, rows)) for at, rows in small_parts(texts)]
+    return np.concatenate([np.empty((0, 2), np.int64), *parts])
+
+
+def _fingerprints(texts: pa.Array) -> np.ndarray:
     terms, counts = shingles(*word_hashes(texts), 2)
     ends = np.cumsum(counts)
     votes = np.zeros((len(counts), BITS), np.int64)

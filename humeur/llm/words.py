@@ -8,11 +8,14 @@ batch whatever the length of a text.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
 _WINDOW = 1 << 19
+_PART = 1 << 21
 _BYTES = np.arange(256, dtype=np.uint8)
 _IS_WORD = ~np.isin(_BYTES, [0x20, *range(0x09, 0x0E)])
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -51,6 +54,23 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def small_parts(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of rows that hold about ``_PART`` bytes of text, one row at least."""
+    _, offsets = _buffers(texts)
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + _PART, side="right")) - 1)
+        yield at, end - at
+        at = end
+
+
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``text`` is small, so that working arrays stay small too."""
+    for batch in batches:
+        for at, rows in small_parts(batch["text"]):
+            yield batch.slice(at, rows)
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the number of words of each text."""
     data, offsets = _buffers(texts)
