@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from humeur.functions.status import is_json_object
 from humeur.session import fence
 
 # Rejection reasons of a topic record, in the order they are tested.
@@ -19,44 +20,27 @@ EMPTY, NOT_JSON, NO_TEXT = "empty", "not_json", "no_text"
 def encode(created_at: Column, text: Column, line: Column) -> Column:
     """UTF-8 JSON bytes of the envelope, the post nested as an object.
 
-    Null fields are written as JSON null rather than omitted.
+    ``line`` is a line that ingest accepted, so it goes in as it is, repeated
+    keys included.  Null fields are written as JSON null rather than omitted.
     """
-    env = F.struct(created_at.alias("created_at"), text.alias("text"),
-                   F.parse_json(line).alias("payload"))
-    return F.encode(F.to_json(env, {"ignoreNullFields": "false"}), "UTF-8")
-
-
-def _as_text(v: Column, path: str) -> Column:
-    """A field as text: strings as given, numbers and booleans as their JSON text."""
-    field = F.variant_get(v, path, "variant")
-    kind = F.schema_of_variant(field)
-    return (F.when(field.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
-            .when(kind == "STRING", F.try_variant_get(field, "$", "string"))
-            .otherwise(F.to_json(field)))
+    fields = F.to_json(F.struct(created_at.alias("created_at"), text.alias("text")), {"ignoreNullFields": "false"})
+    return F.encode(F.concat(F.left(fields, F.length(fields) - 1), F.lit(',"payload":'), line, F.lit("}")), "UTF-8")
 
 
 def decode(value: Column) -> Column:
     """Struct of (reason, created_at, text, payload) for a message value.
 
     ``reason`` is null for an accepted record.  A value that is not one
-    complete JSON object decodes to null fields.
+    complete JSON object decodes to null fields.  Fields that are not strings
+    come as their JSON text.
     """
-    raw = value.cast("string")
-    v = F.try_parse_json(raw)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)) \
-        & F.rtrim(raw).endswith("}") & F.is_valid_utf8(raw)
-    obj = F.when(is_object, v)
-    text = _as_text(obj, "$.text")
-    payload_v = F.variant_get(obj, "$.payload", "variant")
-    payload_kind = F.schema_of_variant(payload_v)
-    payload = (F.when(payload_v.isNull() | (payload_kind == "VOID"), F.lit(None).cast("string"))
-               .when(payload_kind == "STRING", F.try_variant_get(payload_v, "$", "string"))
-               .otherwise(F.to_json(payload_v)))
+    valid = F.when(F.is_valid_utf8(value.cast("string")), value.cast("string"))
+    is_object = is_json_object(valid)
+    fields = F.from_json(F.when(is_object, valid), "created_at string, text string, payload string")
     reason = (F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(EMPTY))
-              .when(~is_object, F.lit(NOT_JSON))
-              .when(text.isNull(), F.lit(NO_TEXT)))
-    return F.struct(reason.alias("reason"), _as_text(obj, "$.created_at").alias("created_at"),
-                    text.alias("text"), payload.alias("payload"))
+              .when(~F.coalesce(is_object, F.lit(False)), F.lit(NOT_JSON))
+              .when(fields["text"].isNull(), F.lit(NO_TEXT)))
+    return F.struct(reason.alias("reason"), *(fields[n].alias(n) for n in ("created_at", "text", "payload")))
 
 
 def decoded_records(records):

@@ -52,8 +52,14 @@ NOT_JSON, NO_POST, BAD_TIME, NO_TEXT = "not_json", "no_post", "bad_time", "no_te
 
 
 def is_json_object(line: Column) -> Column:
-    """True when the line is one complete JSON object (not an array, scalar or cut text)."""
-    return F.json_object_keys(line).isNotNull() & F.rtrim(line).endswith("}")
+    """True when the line is one complete JSON object (not an array, scalar or cut text).
+
+    White space around the object is allowed.  As an element of a longer
+    array the line must be exactly one value, which anything before or after
+    the object breaks.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
+    return F.coalesce(alone, F.lit(False)) & F.json_object_keys(line).isNotNull()
 
 
 def parse_post(line: Column) -> Column:
@@ -85,13 +91,13 @@ def iso_time(service_time: Column) -> Column:
     """'EEE MMM dd HH:mm:ss +hhmm yyyy' as UTC 'yyyy-MM-ddTHH:mm:ss'; null otherwise.
 
     The weekday is checked by pattern and skipped when parsing; the offset
-    is applied.  Timestamps render in the session time zone, so the value
-    is shifted to UTC explicitly.
+    is applied.  The seconds since the epoch are added to a time without a
+    zone, so a session zone with daylight saving cannot shift the result.
     """
     ok = service_time.rlike(SERVICE_TIME)
     ts = F.try_to_timestamp(F.substring(service_time, 5, 100), F.lit("MMM dd HH:mm:ss Z yyyy"))
-    utc = F.to_utc_timestamp(ts, F.current_timezone())
-    return F.when(ok, F.date_format(utc, ISO_SECONDS))
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(ts))
+    return F.when(ok, F.replace(utc.cast("string"), F.lit(" "), F.lit("T")))
 
 
 def track_match(text: Column, phrases: Iterable[str] = TRACKED_PHRASES) -> Column:

@@ -35,7 +35,7 @@ def word_vectors(texts: DataFrame, vocab: DataFrame, width: int = WIDTH, seed: i
     tokens = texts.select(F.filter(model_tokens(F.col("text")),
                                    lambda t: F.element_at(lookup, t).isNotNull()).alias("tokens"))
     tokens = tokens.where(F.size("tokens") > 0)
-    w2v = Word2Vec(vectorSize=width, minCount=1, windowSize=window, maxIter=iterations, seed=seed,
+    w2v = Word2Vec(numPartitions=tokens.rdd.getNumPartitions(), vectorSize=width, minCount=1, windowSize=window, maxIter=iterations, seed=seed,
                    inputCol="tokens", outputCol="vector")
     model = w2v.fit(tokens)
     vectors = model.getVectors().select("word", vector_to_array("vector").alias("vector"))

@@ -19,6 +19,15 @@ from humeur.operators.vocabulary import (MAXLEN, NUM_WORDS, constant_doubles, en
                                          vocabulary_map)
 
 
+def weights_by_id(table: DataFrame, num_words: int) -> dict[int, float]:
+    """Weights by word id from a table of at most ``num_words`` + 1 rows; more rows or a repeated id are refused."""
+    rows = table.select("word_id", "weight").limit(num_words + 2).collect()
+    found = {int(r["word_id"]): float(r["weight"]) for r in rows}
+    if len(rows) > num_words + 1 or len(found) < len(rows):
+        raise ValueError(f"the weights hold repeated ids or more than {num_words + 1} rows")
+    return found
+
+
 @dataclass
 class FixedModel:
     """Deployed vocabulary and per-id weights, ready to score Columns."""
@@ -36,11 +45,8 @@ class FixedModel:
         vocab = vocabulary_map(word_index, num_words)
         if not vocab:
             raise ValueError("the vocabulary is empty; scoring cannot start")
-        rows = (model_weights.where((F.col("word_id") >= 0) & (F.col("word_id") < num_words))
-                .select("word_id", "weight").limit(num_words + 1).collect())
-        weights = [0.0] * num_words
-        for r in rows:
-            weights[int(r["word_id"])] = float(r["weight"])
+        found = weights_by_id(model_weights.where((F.col("word_id") >= 0) & (F.col("word_id") < num_words)), num_words)
+        weights = [found.get(i, 0.0) for i in range(num_words)]
         return cls(spark, vocab, weights, num_words, maxlen)
 
     def encode(self, tokens: Column) -> Column:

@@ -25,18 +25,6 @@ def class_distribution(corpus: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("n")))
 
 
-def concat_text_by_label(corpus: DataFrame) -> DataFrame:
-    """All non-null texts of each class joined with one space, in tweet_id order.
-
-    The word-cloud step consumes one string per class, so the result is
-    by nature one value per label.
-    """
-    rows = corpus.where(F.col("label").isin(*LABELS) & F.col("text").isNotNull())
-    return rows.groupBy(F.col("label").cast("int").alias("label")).agg(
-        F.expr("listagg(text, ' ') WITHIN GROUP (ORDER BY tweet_id)").alias("text"),
-        F.count(F.lit(1)).cast("bigint").alias("n_texts"))
-
-
 def words_with_position(corpus: DataFrame) -> DataFrame:
     """(label, tweet_id, pos, word) for every raw word of labelled rows."""
     rows = corpus.where(F.col("label").isin(*LABELS) & F.col("text").isNotNull())

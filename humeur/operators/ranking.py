@@ -69,7 +69,7 @@ def consecutive_ids(df: DataFrame, order: list[Column], id_col: str, start: int
         [(int(r["p"]), int(o)) for r, o in zip(counts, offsets)], "p bigint, offset bigint")
     local = F.col(mid).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     return (sorted_rows.join(F.broadcast(offset_df), part == offset_df["p"], "left")
-            .withColumn(id_col, (F.col("offset") + local + F.lit(start)).cast("int"))
+            .withColumn(id_col, (F.col("offset") + local + F.lit(start)).cast("bigint"))
             .drop(mid, "p", "offset"))
 
 

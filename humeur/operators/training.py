@@ -22,6 +22,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from pyspark.sql.window import Window
 
 from humeur.functions.text import SPACE, predicted_class
+from humeur.operators.fixed_model import weights_by_id
 from humeur.operators.metrics import log_loss
 from humeur.operators.ranking import consecutive_ids
 from humeur.operators.vocabulary import NUM_WORDS, constant_doubles
@@ -80,8 +81,9 @@ class BagModel:
     history: list[dict] = field(default_factory=list)
 
     def score_ids(self, ids: Column) -> Column:
+        """Probability of positive; each id counts once, as in training."""
         w = constant_doubles(self.weights)
-        total = F.aggregate(ids, F.lit(self.bias),
+        total = F.aggregate(F.array_distinct(ids), F.lit(self.bias),
                             lambda acc, i: acc + F.when(i > 0, F.element_at(w, i + 1)).otherwise(F.lit(0.0)))
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
 
@@ -94,17 +96,10 @@ class BagModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, num_words: int = NUM_WORDS) -> "BagModel":
-        rows = spark.read.parquet(path).where(F.col("word_id") < num_words).limit(num_words + 2).collect()
-        if not rows:
+        found = weights_by_id(spark.read.parquet(path).where(F.col("word_id") < num_words), num_words)
+        if not found:
             raise RuntimeError(f"no model parameters at {path}")
-        weights = [0.0] * num_words
-        bias = 0.0
-        for r in rows:
-            if r["word_id"] < 0:
-                bias = float(r["weight"])
-            else:
-                weights[int(r["word_id"])] = float(r["weight"])
-        return cls(weights, bias, num_words)
+        return cls([found.get(i, 0.0) for i in range(num_words)], found.get(-1, 0.0), num_words)
 
 
 def _pair(k: Column, v: Column) -> Column:

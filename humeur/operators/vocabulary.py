@@ -39,7 +39,8 @@ def _vocab_order() -> list[Column]:
 def fit_vocabulary(df: DataFrame, text_col: str = "text", key_col: str = "tweet_id") -> DataFrame:
     """Every token numbered from 1 by falling count, ties by first appearance."""
     counts = token_counts(df, text_col, key_col)
-    ranked = consecutive_ids(counts, _vocab_order(), "word_id")
+    ranked = (consecutive_ids(counts, _vocab_order(), "word_id")
+              .withColumn("word_id", F.col("word_id").cast("int")))
     return ranked.select("word", "word_id", F.col("word_count").cast("bigint"))
 
 

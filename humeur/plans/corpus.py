@@ -98,11 +98,6 @@ def class_distribution(spark: SparkSession, root: str) -> DataFrame:
     return P.class_distribution(corpus(spark, root))
 
 
-def concat_text_by_label(spark: SparkSession, root: str) -> DataFrame:
-    """One string of all texts per class, for the word cloud."""
-    return P.concat_text_by_label(corpus(spark, root))
-
-
 def word_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Raw word counts per class with the first tweet containing each word."""
     freq = P.word_frequency(corpus(spark, root))

@@ -109,9 +109,10 @@ def oov_rate_by_day(spark: SparkSession, root: str) -> DataFrame:
     """
     model = deployed_model(spark, root)
     d = E.decoded_records(distinct_records(topic_records(spark, root))).where(F.col("accepted"))
-    d = d.where(F.col("created_at").rlike(ISO_FORM))
+    day = F.try_to_date(F.substring("created_at", 1, 10), "yyyy-MM-dd")
+    d = d.where(F.col("created_at").rlike(ISO_FORM) & day.isNotNull())
     tokens = T.model_tokens(F.col("text"))
-    per_record = d.select(F.to_date(F.substring("created_at", 1, 10)).alias("day"),
+    per_record = d.select(day.alias("day"),
                           F.size(tokens).alias("t"), F.size(model.encode(tokens)).alias("k"))
     out = per_record.groupBy("day").agg(F.count(F.lit(1)).cast("bigint").alias("n_records"),
                                         F.sum("t").cast("bigint").alias("n_tokens"),

@@ -151,10 +151,13 @@ class TrainedScorer:
         self.stops = stops
         self._encode = V.encoder(spark, self.vocab)
 
-    def prediction(self, text):
+    def ids(self, text):
+        """Padded ids of the cleaned text under the saved vocabulary."""
         cleaned = T.clean_for_training(F.coalesce(text, F.lit("")), self.stops)
-        ids = V.pad_sequence(self._encode(T.model_tokens(cleaned)), V.MAXLEN)
-        return self.model.score_ids(ids)
+        return V.pad_sequence(self._encode(T.model_tokens(cleaned)), V.MAXLEN)
+
+    def prediction(self, text):
+        return self.model.score_ids(self.ids(text))
 
 
 def score_texts(spark: SparkSession, root: str) -> DataFrame:
@@ -169,14 +172,12 @@ def score_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Scores of the trained model before saving and after loading it back."""
-    vocab, seqs = _split_sequences(spark, root)
-    seqs = seqs.checkpoint(eager=True)
-    model = TR.train(seqs, ROUNDS)
-    path = f"{run_folder(spark, 'model')}"
-    model.save(spark, path)
-    loaded = TR.BagModel.load(spark, path)
-    return seqs.select("tweet_id", model.score_ids(F.col("ids")).alias("prediction_before"),
-                       loaded.score_ids(F.col("ids")).alias("prediction_after"))
+    run = train_sentiment_model(spark, root)
+    saved = TrainedScorer(spark, run.vocabulary, run.model, stop_words(spark, root))
+    rows = corpus(spark, root).where(F.col("label").isin(0, 1) & F.col("text").isNotNull())
+    rows = rows.select("tweet_id", saved.ids(F.col("text")).alias("ids"))
+    return rows.select("tweet_id", run.fitted.score_ids(F.col("ids")).alias("prediction_before"),
+                       saved.model.score_ids(F.col("ids")).alias("prediction_after"))
 
 
 def train_embeddings(spark: SparkSession, root: str) -> DataFrame:

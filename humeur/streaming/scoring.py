@@ -131,8 +131,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def hourly_counts(scored: DataFrame) -> DataFrame:
     """Scored rows and mean score per UTC posting hour and sentiment."""
-    ts = F.to_timestamp(F.concat(F.col("created_at"), F.lit("Z")), "yyyy-MM-dd'T'HH:mm:ssXXX")
-    rows = scored.where(F.col("created_at").rlike(ISO_FORM)).select(
+    ts = F.try_to_timestamp(F.concat(F.col("created_at"), F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    rows = scored.where(F.col("created_at").rlike(ISO_FORM) & ts.isNotNull()).select(
         F.date_trunc("hour", ts).alias("hour"), "sentiment", "prediction")
     return rows.groupBy("hour", "sentiment").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("prediction").alias("mean_prediction"))
