@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from humeur.llm.shared import write_table
 from humeur.llm.url_filter import host_of
 from humeur.session import table
 
@@ -169,7 +170,8 @@ def extract(pages: DataFrame) -> DataFrame:
         return pa.array([main_text(p, frozenset(f or ())) for p, f in zip(page.to_pylist(), frame.to_pylist())], pa.string())
 
     hosted = pages.withColumn("__host", host_of(F.col("url")))
-    frames = site_frames(hosted.select(F.col("__host").alias("host"), "html"))
+    # Written first, so that Spark knows its size: a small table is sent to the pages, which then stay where they are.
+    frames = write_table(site_frames(hosted.select(F.col("__host").alias("host"), "html")), "site-frames")
     joined = hosted.join(frames.select(F.col("host").alias("__host"), F.col("frame").alias("__frame")), "__host", "left")
     kept = [c for c in pages.columns if c not in ("html", "text")]
     return joined.select(*kept, read("html", "__frame").alias("text"))

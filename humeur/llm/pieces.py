@@ -22,6 +22,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from humeur.session import table
 
 MARK = "▁"
 #: Words remembered per worker process; beyond that it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 #: What a character outside the vocabulary costs beyond the worst piece.
 UNKNOWN = 10.0
 
@@ -45,29 +46,67 @@ class PieceLattice:
 
     def __init__(self, pieces: dict[str, tuple[int, float]], spell: list[int] | None = None, unknown: int = 0) -> None:
         self.pieces = {p: v for p, v in pieces.items() if MARK not in p[1:]}
-        self.longest = max(map(len, self.pieces), default=1)
+        self.starts = {p[:k]: None for p in self.pieces for k in range(1, len(p))} | self.pieces
         self.spell, self.unknown = spell, unknown
         self.worst = min((s for _, s in self.pieces.values()), default=0.0) - UNKNOWN
         self.texts = {i: p.replace(MARK, " ").encode() for p, (i, _) in pieces.items()}
         self.texts |= {i: bytes([b]) for b, i in enumerate(spell or ())}
         self.known: dict[str, tuple[bytes, float, float]] = {}
 
-    def search(self, word: str, n: int) -> list[Found]:
-        """The ``n`` best segmentations of one word, best first."""
-        pieces, size = self.pieces, len(word)
+    def _forward(self, word: str) -> tuple[list[float], list[list[tuple[int, float, int]]]]:
+        """Best score from the start to every position, and the pieces (start, score, id) that end there."""
+        size, starts = len(word), self.starts
         best = [0.0] + [-math.inf] * size
         into: list[list[tuple[int, float, int]]] = [[] for _ in range(size + 1)]
-        for end in range(1, size + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = pieces.get(word[start:end])
-                if piece is None:
-                    if start < end - 1:
-                        continue
-                    piece = (-1, self.worst)
-                into[end].append((start, piece[1], piece[0]))
-                total = best[start] + piece[1]
-                if total > best[end]:
-                    best[end] = total
+        for start in range(size):
+            here = best[start]
+            if word[start] not in self.pieces:
+                into[start + 1].append((start, self.worst, -1))
+                best[start + 1] = max(best[start + 1], here + self.worst)
+            for end in range(start + 1, size + 1):
+                part = word[start:end]
+                if part not in starts:
+                    break
+                piece = starts[part]
+                if piece:
+                    number, score = piece
+                    into[end].append((start, score, number))
+                    if here + score > best[end]:
+                        best[end] = here + score
+        return best, into
+
+    def best_two(self, word: str) -> tuple[Found, float]:
+        """The best segmentation of one word, and what the second best loses against it.
+
+        The second best holds some piece that the best does not.  The best way
+        through any piece joins the scores from the start and from the end.
+        """
+        best, into = self._forward(word)
+        size = len(word)
+        chosen = {}
+        ids: list[int] = []
+        at = size
+        while at:
+            start, _, piece = next(e for e in into[at] if best[e[0]] + e[1] == best[at])
+            chosen[at] = start
+            ids[:0] = [piece] if piece >= 0 else self._spelt(word[start])
+            at = start
+        behind = [-math.inf] * size + [0.0]
+        second = -math.inf
+        for end in range(size, 0, -1):
+            rest, own = behind[end], chosen.get(end)
+            for start, score, _ in into[end]:
+                score += rest
+                if score > behind[start]:
+                    behind[start] = score
+                if start != own and score + best[start] > second:
+                    second = score + best[start]
+        return (best[size], tuple(ids)), max(0.0, best[size] - second)
+
+    def search(self, word: str, n: int) -> list[Found]:
+        """The ``n`` best segmentations of one word, best first."""
+        best, into = self._forward(word)
+        size = len(word)
         out: list[Found] = []
         queue: list = [(-best[size], 0, size, 0.0, None)]
         pushed = 0
@@ -91,9 +130,8 @@ class PieceLattice:
     def _learn(self, word: str) -> tuple[bytes, float, float]:
         if len(self.known) >= REMEMBERED:
             self.known.clear()
-        first, *second = self.search(word, 2)
-        self.known[word] = entry = (np.array(first[1], "<i4").tobytes(), first[0],
-                                    first[0] - second[0][0] if second else math.inf)
+        (score, ids), loss = self.best_two(word)
+        self.known[word] = entry = (pack(f"<{len(ids)}i", *ids), score, loss)
         return entry
 
     def encode(self, text: str | None, n: int = 1) -> list[tuple[float, bytes]]:
