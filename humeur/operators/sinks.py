@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from humeur.functions.text import predicted_class, sentiment_name
-from humeur.sources.stores import document_id
+from humeur.sources.stores import RECORD_KEY, document_id
 
 POST_KEY = ["created_at", "text", "payload"]
 ISO_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
@@ -47,18 +47,20 @@ def reconcile(table: DataFrame, docs: DataFrame) -> DataFrame:
 def one_row_per_post(scored: DataFrame) -> DataFrame:
     """One row per post, its values taken together from one of its rows.
 
-    The smallest (cleaned_text, prediction, sentiment) triple is kept, so
-    the choice is deterministic and equal rows give exactly their values.
+    The row with the smallest (cleaned_text, prediction, sentiment) is kept,
+    ties broken by its record key where the table has one, so the choice is
+    deterministic and equal rows give exactly their values.
     """
-    values = F.struct("cleaned_text", "prediction", "sentiment")
-    picked = scored.groupBy(*POST_KEY).agg(F.min(values).alias("v"))
-    return picked.select(*POST_KEY, "v.cleaned_text", "v.prediction", "v.sentiment")
+    values = ["cleaned_text", "prediction", "sentiment", *(k for k in RECORD_KEY if k in scored.columns)]
+    picked = scored.groupBy(*POST_KEY).agg(F.min(F.struct(*values)).alias("v"))
+    return picked.select(*POST_KEY, "v.*")
 
 
 def missing_documents(scored: DataFrame, docs: DataFrame) -> DataFrame:
     """Documents for the table's posts that the store lacks, with fresh ids.
 
-    The anti-join uses null-safe equality on the post key.
+    The anti-join uses null-safe equality on the post key.  The result has the
+    store's record key columns, null where the table does not know them.
     """
     posts = one_row_per_post(scored)
     have = docs.select(F.col("date").alias("k_date"), F.col("text").alias("k_text"),
@@ -67,6 +69,8 @@ def missing_documents(scored: DataFrame, docs: DataFrame) -> DataFrame:
             & posts["payload"].eqNullSafe(have["k_payload"]))
     new = posts.join(have, cond, "left_anti")
     return new.select(document_id(F.col("created_at"), F.col("text"), F.col("payload")).alias("_id"),
+                      *(F.col(k) if k in new.columns else F.lit(None).cast(docs.schema[k].dataType).alias(k)
+                        for k in RECORD_KEY if k in docs.columns),
                       F.col("created_at").alias("date"), "text", "cleaned_text", "prediction",
                       "sentiment", "payload")
 

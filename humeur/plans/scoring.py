@@ -16,7 +16,7 @@ from humeur.functions import text as T
 from humeur.operators import metrics as M
 from humeur.operators.fixed_model import FixedModel, score_frame
 from humeur.plans.corpus import corpus, stop_words
-from humeur.session import table
+from humeur.session import run_folder, table, written
 
 ISO_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 
@@ -77,8 +77,8 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def quarantine_topic_records(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct topic records scoring must reject, each with its reason."""
-    return rejected_records(distinct_records(topic_records(spark, root)))
+    """Write the distinct topic records scoring must reject, each with its reason, to a quarantine table."""
+    return written(rejected_records(distinct_records(topic_records(spark, root))), run_folder(spark, "rejected-records"))
 
 
 def score_envelopes(records: DataFrame, model: FixedModel, stops: list[str]) -> DataFrame:

@@ -56,12 +56,12 @@ def upsert_documents(spark: SparkSession, scored: DataFrame, store_path: str) ->
     The inserted rows are materialised in their own folder before being
     appended, so the anti-join is evaluated once, before the store grows.
     """
-    docs = spark.read.parquet(store_path)
+    docs = stores.read_table(spark, store_path)
     new = sinks.missing_documents(scored, docs)
     staged = run_folder(spark, "upsert")
     new.write.parquet(staged)
     inserted = spark.read.parquet(staged)
-    inserted.write.mode("append").parquet(store_path)
+    stores.append(inserted, store_path)
     return inserted.select("date", "text", "payload", "cleaned_text", "prediction", "sentiment")
 
 

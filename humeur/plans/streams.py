@@ -17,6 +17,7 @@ from humeur.plans.ingest import kept_posts, status_lines
 from humeur.plans.scoring import deployed_model
 from humeur.plans.training import TrainedScorer, train_sentiment_model
 from humeur.session import run_folder, ship_package
+from humeur.sources import stores
 from humeur.streaming import ingest as SI
 from humeur.streaming import scoring as SS
 
@@ -41,14 +42,24 @@ def ingest_statuses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_status_backlog(spark: SparkSession, root: str) -> DataFrame:
-    """Landed lines taken straight through ingest and scoring, without the topic."""
+    """Landed lines taken straight through ingest and scoring, without the topic.
+
+    The scored rows go to a scored table, and their documents to a document
+    store, under one run folder; the table's rows are returned, read back.
+    """
     model = deployed_model(spark, root)
     stops = stop_words(spark, root)
     kept = kept_posts(status_lines(spark, root))
-    return kept.select("line_no", "created_at", "text", "payload",
-                       T.clean_for_serving(F.col("text"), stops).alias("cleaned_text"),
-                       model.score(F.col("text")).alias("prediction")).withColumn(
+    scored = kept.select("line_no", "created_at", "text", "payload",
+                         T.clean_for_serving(F.col("text"), stops).alias("cleaned_text"),
+                         model.score(F.col("text")).alias("prediction")).withColumn(
         "sentiment", T.sentiment_name(F.col("prediction")))
+    folder = run_folder(spark, "backlog")
+    stores.append(scored, f"{folder}/table")
+    rows = stores.read_table(spark, f"{folder}/table")
+    stores.append(rows.select(stores.document_id(F.col("line_no")).alias("_id"), F.col("created_at").alias("date"),
+                              "text", "cleaned_text", "prediction", "sentiment", "payload"), f"{folder}/documents")
+    return rows
 
 
 def run_scoring(spark: SparkSession, root: str, source: str, folder: str, prediction=None,
@@ -59,7 +70,7 @@ def run_scoring(spark: SparkSession, root: str, source: str, folder: str, predic
         prediction = SS.fixed_model_prediction(deployed_model(spark, root))
     sinks = SS.ScoringSinks(f"{folder}/table", f"{folder}/documents", f"{folder}/quarantine")
     write = SS.scoring_batch_writer(sinks, prediction, stop_words(spark, root))
-    q = SS.start_scoring(SS.read_records(spark, source, files_per_batch), write, f"{folder}/checkpoint")
+    q = SS.start_scoring(SI.stream_parquet(spark, source, files_per_batch), write, f"{folder}/checkpoint")
     q.awaitTermination()
     return sinks
 
@@ -91,7 +102,16 @@ def hourly_sentiment_stream(spark: SparkSession, root: str) -> DataFrame:
 def score_topic_with_trained_model(spark: SparkSession, root: str) -> DataFrame:
     """Score the topic stream with a freshly trained classifier instead of the fixed model."""
     run = train_sentiment_model(spark, root)
-    scorer = TrainedScorer(spark, run.vocabulary, run.model, stop_words(spark, root))
+    return score_topic_with_saved_model(spark, root, run.vocabulary, run.model)
+
+
+def score_topic_with_saved_model(spark: SparkSession, root: str, vocabulary: str, model: str) -> DataFrame:
+    """Score the topic stream with the artefacts of an earlier training run.
+
+    Nothing is trained; a missing vocabulary or model stops the job before
+    it reads the topic.
+    """
+    scorer = TrainedScorer(spark, vocabulary, model, stop_words(spark, root))
     sinks = run_scoring(spark, root, _source(root, "topic_records"), run_folder(spark, "scoring"),
                         prediction=scorer.prediction)
     return SS.read_scored_table(spark, sinks.table).select(

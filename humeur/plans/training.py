@@ -22,14 +22,21 @@ from humeur.operators import training as TR
 from humeur.operators import vocabulary as V
 from humeur.operators.artefacts import load_vocabulary, save_vocabulary
 from humeur.plans.corpus import corpus, stop_words
-from humeur.session import run_folder
+from humeur.session import run_folder, written
 
 ROUNDS = 30
 
 
 def validate_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """Every corpus row with the reason it is unfit for training (null when fit)."""
-    return TR.validated(corpus(spark, root))
+    """Every corpus row with the reason it is unfit for training (null when fit).
+
+    Fit rows are written to ``accepted`` and the others to ``quarantine``
+    under one run folder; the result is both, read back.
+    """
+    folder = run_folder(spark, "validation")
+    rows = TR.validated(corpus(spark, root))
+    fit = written(rows.where(F.col("reason").isNull()), f"{folder}/accepted")
+    return fit.unionByName(written(rows.where(F.col("reason").isNotNull()), f"{folder}/quarantine"))
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
@@ -60,8 +67,14 @@ def training_sequences(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
 
 
 def prepare_training_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """The training matrix: one padded id sequence per row fit for training."""
-    return training_sequences(spark, root)[1]
+    """The training matrix: one padded id sequence per row fit for training.
+
+    The vocabulary and the sequences are written under one run folder.
+    """
+    folder = run_folder(spark, "sequences")
+    vocab, seqs = training_sequences(spark, root)
+    save_vocabulary(vocab, f"{folder}/vocabulary")
+    return written(seqs, f"{folder}/sequences")
 
 
 def sequence_matrix_shape(spark: SparkSession, root: str) -> DataFrame:

@@ -89,6 +89,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` and read it back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_list(df: DataFrame, column: str, limit: int) -> list:
     """Collect one column of a table known to be small, checking its size."""
     rows = df.select(column).limit(limit + 1).collect()

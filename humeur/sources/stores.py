@@ -1,11 +1,12 @@
 """The two sinks of scoring: the scored table and the document store.
 
-Both are Parquet folders on the shared file system.  The scored table is
-versioned: each replacement writes a new ``version=N`` folder, and readers
-take the newest version whose job committed (its ``_SUCCESS`` marker), so
-a replacement becomes visible in one step and a failed one is never seen.
-Appends add files to the current version.  A plain Parquet table with no
-version folders is read as it is.
+Both are Parquet folders on the shared file system with one layout, used by
+the streams and by the upkeep jobs.  A store is versioned: each replacement
+writes a new ``version=N`` folder, and readers take the newest version whose
+job committed (its ``_SUCCESS`` marker), so a replacement becomes visible in
+one step and a failed one is never seen.  Appends add files to the current
+version.  A plain Parquet table with no version folders is read as it is.
+A store has one writer at a time: run upkeep while its stream is stopped.
 
 Documents carry a 24-hex ``_id`` derived from their key, so writing the
 same document twice is detected by the key rather than by luck.
@@ -18,6 +19,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+RECORD_KEY = ["topic", "partition", "offset"]
 _VERSION = re.compile(r"version=(\d+)$")
 
 
@@ -52,25 +54,60 @@ def current_path(spark: SparkSession, path: str) -> str:
     return f"{path.rstrip('/')}/version={committed[-1]}" if committed else path
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table's current contents, with file listings refreshed first.
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether the store has contents to read: a committed version or a plain table."""
+    versions = _versions(spark, path)
+    return any(ok for _, ok in versions) if versions else exists(spark, path)
+
+
+def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The store's current contents, with file listings refreshed first.
 
     Refreshing makes rows appended since the previous read visible to a
-    long-lived session such as a dashboard's.
+    long-lived session such as a dashboard's.  With a declared ``schema``,
+    a store that nothing was written to yet reads as an empty table.
     """
+    if schema and not is_written(spark, path):
+        return spark.createDataFrame([], schema)
     where = current_path(spark, path)
     spark.catalog.refreshByPath(where)
-    return spark.read.parquet(where)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(where)
 
 
 def append(df: DataFrame, path: str) -> None:
-    """Add rows to the table's current version (the first write creates version 0)."""
+    """Add rows to the store's current version.
+
+    The first write creates version 0; after a first write that failed, the
+    next one starts a fresh version, so its leftovers are never read.
+    """
     spark = df.sparkSession
     versions = _versions(spark, path)
-    target = current_path(spark, path) if versions else f"{path.rstrip('/')}/version=0"
+    if is_written(spark, path):
+        target = current_path(spark, path)
+    else:
+        target = f"{path.rstrip('/')}/version={versions[-1][0] + 1 if versions else 0}"
     df.write.mode("append").parquet(target)
 
 
+def append_records(df: DataFrame, path: str) -> None:
+    """Append the rows whose (topic, partition, offset) the store does not hold yet.
+
+    Writing a record again, from a repeated batch or a whole replay with other
+    batch sizes, changes nothing.  Only stored keys within the offsets of
+    ``df`` can match; that range filter reaches the Parquet statistics, so
+    files of other offsets are skipped.  ``df`` is read twice: pass it cached.
+    """
+    spark = df.sparkSession
+    if is_written(spark, path):
+        low, high = df.agg(F.min("offset"), F.max("offset")).first()
+        if low is None:
+            return
+        held = read_table(spark, path).where(F.col("offset").between(low, high)).select(*RECORD_KEY)
+        df = df.join(held, RECORD_KEY, "left_anti").select(*df.columns)
+    append(df, path)
+
+
 def replace(df: DataFrame, path: str) -> str:
     """Make ``df`` the table's contents in one commit and return the new version folder.
 

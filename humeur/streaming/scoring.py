@@ -1,13 +1,16 @@
 """Streaming scoring: topic envelopes to the scored table and the document store.
 
-Records are read as a stream with the topic's declared schema.  Copies of
-a (partition, offset) are dropped with streaming deduplication keyed by
-the record coordinates (use the RocksDB state store provider at scale;
-its state is one small key per record, bounded when a dedup delay is set).  Each micro-batch is scored once,
-cached, and written to both sinks into folders named after the batch id
-with overwrite, documents first: a batch replayed after a stop between
-the two writes rewrites both, so the sinks heal and never double up.
+Records are read as a stream with the topic's declared schema.  Each
+micro-batch is scored once, cached, and written to both sinks, documents
+first.  The sinks are keyed by record (topic, partition, offset) and take
+each record once, so the stream itself keeps no state: a copy delivered
+later, a batch repeated after a stop between the two writes, and a replay
+of the topic from a new checkpoint all leave every record there once.
 Empty micro-batches write nothing.
+
+The hourly counts have no keyed sink, so their stream drops copies with
+streaming deduplication (use the RocksDB state store provider at scale; its
+state is one small key per record, bounded when a dedup delay is set).
 """
 
 from __future__ import annotations
@@ -22,8 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from humeur.functions import envelope as E
 from humeur.functions import text as T
 from humeur.operators.fixed_model import FixedModel, score_frame
-from humeur.sources.stores import document_id
-from humeur.streaming.ingest import batch_folder, stream_parquet
+from humeur.sources import stores
+from humeur.streaming.ingest import stream_parquet
 
 ISO_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 
@@ -65,6 +68,11 @@ def fixed_model_prediction(model: FixedModel) -> Callable[[Column], Column]:
 
 TABLE_COLUMNS = ["partition", "offset", "created_at", "text", "payload", "cleaned_text",
                  "prediction", "sentiment"]
+DOCUMENT_COLUMNS = ["partition", "offset", "date", "text", "cleaned_text", "prediction", "sentiment", "payload"]
+TABLE_SCHEMA = ("topic string, partition int, offset bigint, created_at string, text string, payload string, "
+                "cleaned_text string, prediction double, sentiment string")
+DOCUMENT_SCHEMA = ("_id string, topic string, partition int, offset bigint, date string, text string, "
+                   "cleaned_text string, prediction double, sentiment string, payload string")
 
 
 @dataclass
@@ -75,20 +83,19 @@ class ScoringSinks:
     documents: str
     quarantine: str
 
-    def write_documents(self, scored: DataFrame, batch_id: int) -> None:
-        docs = scored.select(
-            document_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("_id"),
-            "partition", "offset", F.col("created_at").alias("date"), "text", "cleaned_text",
-            "prediction", "sentiment", "payload")
-        docs.write.mode("overwrite").parquet(batch_folder(self.documents, batch_id))
+    def write_documents(self, scored: DataFrame) -> None:
+        key = [F.col(k) for k in stores.RECORD_KEY]
+        docs = scored.select(stores.document_id(*key).alias("_id"), "topic", "partition", "offset",
+                             F.col("created_at").alias("date"), "text", "cleaned_text", "prediction",
+                             "sentiment", "payload")
+        stores.append_records(docs, self.documents)
 
-    def write_table(self, scored: DataFrame, batch_id: int) -> None:
-        scored.select(*TABLE_COLUMNS).write.mode("overwrite").parquet(batch_folder(self.table, batch_id))
+    def write_table(self, scored: DataFrame) -> None:
+        stores.append_records(scored.select("topic", *TABLE_COLUMNS), self.table)
 
-    def write_quarantine(self, records: DataFrame, batch_id: int) -> None:
+    def write_quarantine(self, records: DataFrame) -> None:
         d = E.decoded_records(records).where(~F.col("accepted"))
-        d.select("partition", "offset", "reason", "value").write.mode("overwrite") \
-            .parquet(batch_folder(self.quarantine, batch_id))
+        stores.append_records(d.select(*stores.RECORD_KEY, "reason", "value"), self.quarantine)
 
 
 def scoring_batch_writer(sinks: ScoringSinks, prediction: Callable[[Column], Column],
@@ -96,15 +103,15 @@ def scoring_batch_writer(sinks: ScoringSinks, prediction: Callable[[Column], Col
     """The per-micro-batch function: quarantine, then documents, then the table."""
 
     def write(records: DataFrame, batch_id: int) -> None:
-        records = records.persist()
+        records = records.dropDuplicates(stores.RECORD_KEY).persist()
         try:
             if records.isEmpty():
                 return
-            sinks.write_quarantine(records, batch_id)
+            sinks.write_quarantine(records)
             scored = scored_records(records, prediction, stops).persist()
             try:
-                sinks.write_documents(scored, batch_id)
-                sinks.write_table(scored, batch_id)
+                sinks.write_documents(scored)
+                sinks.write_table(scored)
             finally:
                 scored.unpersist()
         finally:
@@ -121,12 +128,11 @@ def start_scoring(records: DataFrame, write: Callable[[DataFrame, int], None], c
 
 
 def read_scored_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*TABLE_COLUMNS)
+    return stores.read_table(spark, path, TABLE_SCHEMA).select(*TABLE_COLUMNS)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("partition", "offset", "date", "text", "cleaned_text",
-                                           "prediction", "sentiment", "payload")
+    return stores.read_table(spark, path, DOCUMENT_SCHEMA).select(*DOCUMENT_COLUMNS)
 
 
 def hourly_counts(scored: DataFrame) -> DataFrame:
