@@ -5,7 +5,9 @@ from rare to common.  Two sets that overlap enough must share at least ``k``
 shingles among the first few of each, if both prefixes are ``k - 1`` longer
 than the shortest safe one.  A document whose prefix would meet many
 candidates gets a longer prefix and so a higher ``k``; a pair is compared in
-full only when it shares the smaller ``k`` of the two.
+full only when it shares the smaller ``k`` of the two.  Exact bounds from the
+places of a shared shingle and from small parity sketches of the sets drop most
+pairs that merely have a passage in common before they leave the join.
 
 Linked documents form groups.  Within a crowd of near copies the join does not
 compare all pairs: each document is first compared with one member of the
@@ -36,6 +38,8 @@ from humeur.session import table
 #: Candidates that a prefix may meet before it is lengthened by one match, and the most matches asked for.
 CHEAP_CANDIDATES = 16
 MOST_MATCHES = 6
+#: Bits of a set's parity sketch, a multiple of 64.
+PARITY_BITS = 256
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,6 +53,17 @@ def set_keys(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return mix(sums[ends] - sums[ends - counts] + counts.astype(np.uint64))
 
 
+def parities(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Per set, which of ``PARITY_BITS`` buckets hold an odd number of its shingles, as 64-bit integers.
+
+    Two sketches differ in at most as many bits as there are shingles in only one of the two sets.
+    """
+    bucket = (mix(values ^ np.uint64(0x2545F4914F6CDD1D)) % np.uint64(PARITY_BITS)).astype(np.int64)
+    found = np.bincount(np.repeat(np.arange(len(counts)), counts) * PARITY_BITS + bucket,
+                        minlength=len(counts) * PARITY_BITS)
+    return np.packbits((found & 1).astype(np.uint8)).view(np.int64)
+
+
 def _needed(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     """Shared shingles that a set of this size needs with any partner."""
     return -(-size * percent // 100)
@@ -109,13 +124,15 @@ def _sketch(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataF
             ends = np.cumsum(counts)
             sets = [None if p is None else values[e - n:e].view(np.int64) for p, e, n in zip(prefix, ends, counts)]
             longs = pa.list_(pa.int64())
+            sketch = pa.FixedSizeListArray.from_arrays(pa.array(parities(values, counts)), PARITY_BITS // 64)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(keys.view(np.int64)), pa.array(matches, pa.int32()), pa.array(own),
-                 pa.array(prefix, longs), pa.array(sets, longs)],
-                names=["doc_id", "set_key", "matches", "own", "prefix", "shingles"])
+                 pa.array(prefix, longs), pa.array(sets, longs), sketch.cast(longs)],
+                names=["doc_id", "set_key", "matches", "own", "prefix", "shingles", "parity"])
 
     joinable = (texts.where("doc_id IS NOT NULL").mapInArrow(
-        describe, "doc_id long, set_key long, matches int, own long, prefix array<bigint>, shingles array<bigint>")
+        describe, "doc_id long, set_key long, matches int, own long, prefix array<bigint>, shingles array<bigint>, "
+                  "parity array<bigint>")
         .where("prefix IS NOT NULL"))
     return keys, first, write_table(joinable, "joinable")
 
@@ -134,8 +151,8 @@ def link_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     keys, first, described = _sketch(docs, width, percent)
     sets = write_table(described.join(first, (described.set_key == first.set_key) & (F.col("doc_id") == F.col("first_id")),
                                       "left_semi").dropDuplicates(["doc_id"]), "sets")
-    postings = sets.select("doc_id", "own", "matches", F.size("shingles").alias("n"),
-                           F.explode("prefix").alias("shingle"))
+    postings = sets.select("doc_id", "own", "matches", "parity", F.size("shingles").alias("n"),
+                           F.posexplode("prefix").alias("place", "shingle"))
     # The member of a crowd with the fewest shingles of its own is nearest to what the crowd shares.
     centres = (postings.groupBy("shingle").agg(F.min_by("doc_id", "own").alias("centre"), F.count("*").alias("c"))
                .where("c > 1").select("shingle", "centre"))
@@ -152,12 +169,18 @@ def link_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     grouped = write_table(grouped.join(main, "centre", "left").withColumn("main", F.coalesce("main", "centre")),
                           "grouped")
     x, y = grouped.where("component != main").alias("x"), grouped.alias("y")
-    shared_most = F.least(F.col("x.n") - F.col("x.own"), F.col("y.n") - F.col("y.own"))
-    union_least = F.greatest(F.col("x.n") + F.col("y.own"), F.col("y.n") + F.col("x.own"))
+    # Similar sets share at least percent / (100 + percent) of their summed sizes.  At a shared shingle the two
+    # places in the common order bound what they can share, and the parity sketches what they cannot.
+    sizes = F.col("x.n") + F.col("y.n")
+    after = F.least(*(F.col(f"{s}.n") - F.col(f"{s}.own") - F.col(f"{s}.place") for s in "xy"))
+    shared_most = F.least("x.place", "y.place") + after
+    apart_least = sum(F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i]))
+                      for i in range(PARITY_BITS // 64))
     crossing = (x.join(y, (F.col("x.shingle") == F.col("y.shingle"))
                        & (F.col("x.component") != F.col("y.component"))
                        & ((F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
-                       & (100 * shared_most >= percent * union_least))
+                       & ((100 + percent) * shared_most >= percent * sizes)
+                       & ((100 + percent) * apart_least <= (100 - percent) * sizes))
                 .groupBy(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
                 .agg(F.count("*").alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("needed"))
                 .where("shared >= needed").select("a", "b"))
