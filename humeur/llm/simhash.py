@@ -5,10 +5,10 @@ or against every bit, so a term weighs as much as it is frequent.  Two texts'
 fingerprints agree in a share of bits that falls with the angle between them.
 
 The search finds every fingerprint within ``RADIUS`` differing bits.  The bits are
-cut into ``RADIUS + 1`` blocks, so at least one block of any such pair is equal.
-For each block there is a table sorted by it; a query meets the rows with its
-value in each table and compares all bits.  Rows of one value are held in
-blocks of bounded size, however many share it.
+cut into ``BLOCKS`` blocks, so any such pair differs in at most ``SLACK`` bits of at
+least one block.  For each block there is a table sorted by it; a query looks up all
+values that close to its own in each table and compares all bits.  Rows of one value
+are held in pieces of bounded size, however many share it.
 
 Defined cases: null text counts as empty, and a text without words has the
 fingerprint 0; a one-word text counts as one term; rows without an id come
@@ -18,6 +18,7 @@ after all others; repeated rows are fingerprinted alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,13 @@ from humeur.llm.words import mix, shingles, small_parts, word_hashes
 from humeur.session import table
 
 BITS = 128
-RADIUS = 5
+BLOCKS = 6
+SLACK = 2
+#: Copies whose five-word shingles are 0.8 alike differ in 12 bits on average, and 19 in 20 of them in 17 at most.
+RADIUS = BLOCKS * (SLACK + 1) - 1
 BLOCK_ROWS = 4096
 _CHUNK = 1 << 16
+_EDGES = np.linspace(0, BITS, BLOCKS + 1).astype(int)
 _PRINT = StructType([StructField("hi", LongType()), StructField("lo", LongType())])
 
 
@@ -110,22 +115,32 @@ def beside_next(docs: DataFrame) -> DataFrame:
 
 def _block(prints: np.ndarray, number: int) -> np.ndarray:
     """The bits of one block of each fingerprint."""
-    bits = np.unpackbits(prints.view(np.uint8), axis=1)
-    edges = np.linspace(0, BITS, RADIUS + 2).astype(int)
-    return bits[:, edges[number]:edges[number + 1]] @ (1 << np.arange(edges[number + 1] - edges[number]))
+    bits = np.unpackbits(prints.view(np.uint8), axis=1)[:, _EDGES[number]:_EDGES[number + 1]]
+    return bits @ (1 << np.arange(bits.shape[1]))
 
 
-def _with_keys(prints: DataFrame) -> DataFrame:
-    """One row per fingerprint and block."""
+def _changes(number: int) -> np.ndarray:
+    """All ways to change at most ``SLACK`` bits of a block, as masks."""
+    width = _EDGES[number + 1] - _EDGES[number]
+    return np.array([sum(1 << int(b) for b in bits) for n in range(SLACK + 1) for bits in combinations(range(width), n)])
+
+
+def _with_keys(prints: DataFrame, close: bool = False) -> DataFrame:
+    """One row per fingerprint and block, or per value ``close`` to the block's own."""
     def permute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = np.stack([batch["hi"].to_numpy(), batch["lo"].to_numpy()], axis=1)
-            for block in range(RADIUS + 1):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(both), block, np.int32)), pa.array(_block(both, block).astype(np.int64)),
-                     batch["hi"], batch["lo"], batch["n"]], names=["block", "key", "hi", "lo", "n"])
+            for at in range(0, batch.num_rows, BLOCK_ROWS):
+                part = batch.slice(at, BLOCK_ROWS)
+                both = np.stack([part["hi"].to_numpy(), part["lo"].to_numpy()], axis=1)
+                for block in range(BLOCKS):
+                    changes = _changes(block) if close else np.zeros(1, np.int64)
+                    keys = (_block(both, block)[:, None] ^ changes).ravel()
+                    rows = part.take(pa.array(np.repeat(np.arange(len(both)), len(changes))))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(keys), block, np.int32)), pa.array(keys), rows["hi"], rows["lo"], rows["n"]],
+                        names=["block", "key", "hi", "lo", "n"])
 
-    return prints.mapInArrow(permute, "block int, key long, hi long, lo long, n long")
+    return prints.select("hi", "lo", "n").mapInArrow(permute, "block int, key long, hi long, lo long, n long")
 
 
 def count_near(prints: DataFrame, queries: DataFrame) -> DataFrame:
@@ -146,19 +161,22 @@ def count_near(prints: DataFrame, queries: DataFrame) -> DataFrame:
         out = []
         for h, l, b, held in zip(hi.to_pylist(), lo.to_pylist(), block.to_pylist(), rows.to_pylist()):
             held = np.frombuffer(held, np.int64).reshape(-1, 3)
-            differ = held[:, :2] ^ np.array([h, l])
-            close = held[np.bitwise_count(differ).sum(axis=1) <= RADIUS]
-            # A pair is counted in the first block on which it agrees.
-            earlier = np.zeros(len(close), bool)
-            for k in range(b):
-                earlier |= _block(np.ascontiguousarray(close[:, :2] ^ np.array([h, l])), k) == 0
-            out.append(int(close[~earlier, 2].sum()))
+            # Unsigned, because the bits of a negative number are counted in its absolute value.
+            differ = (held[:, :2] ^ np.array([h, l])).view(np.uint64)
+            close = np.bitwise_count(differ).sum(axis=1) <= RADIUS
+            if close.any():
+                # A pair is counted in the first block on which it nearly agrees.
+                bits = np.unpackbits(differ[close].view(np.uint8), axis=1)
+                first = (np.add.reduceat(bits, _EDGES[:-1], axis=1) <= SLACK).argmax(axis=1)
+                out.append(int(held[close, 2][first == b].sum()))
+            else:
+                out.append(0)
         return pa.array(out, pa.int64())
 
     tables = (_with_keys(prints.groupBy("hi", "lo").agg(F.count("*").alias("n")))
               .repartitionByRange("block", "key", "hi", "lo").sortWithinPartitions("block", "key")
               .mapInArrow(hold, "block int, key long, rows binary"))
-    asked = _with_keys(queries.distinct().withColumn("n", F.lit(1).cast("long"))).drop("n")
+    asked = _with_keys(queries.distinct().withColumn("n", F.lit(1).cast("long")), close=True).drop("n")
     return (asked.join(tables, ["block", "key"]).select("hi", "lo", near("hi", "lo", "block", "rows").alias("n"))
             .groupBy("hi", "lo").agg(F.sum("n").alias("n_near")))
 

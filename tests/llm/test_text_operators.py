@@ -162,6 +162,21 @@ def test_fingerprints_see_edits_and_find_all_near_ones(near):
     assert len({(texts[r.doc_id], r.fingerprint) for r in rows}) == len(set(texts.values()))
 
 
+def test_near_search_finds_copies_of_similarity_0_8(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(150):
+        words = [f"w{rng.randrange(3000)}" for _ in range(250)]
+        copy = words.copy()
+        for at in rng.sample(range(250), 5):
+            copy[at] = "changed"
+        one, two = ({tuple(w[k:k + 5]) for k in range(246)} for w in (words, copy))
+        assert len(one & two) / len(one | two) >= 0.8
+        rows += [(100 * i, " ".join(words)), (100 * i + 1, " ".join(copy))]
+    found = simhash.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("n_near = 2").count() >= 0.9 * 150
+
+
 def test_fingerprints_on_odd_rows(odd):
     assert simhash.compare_with_edits(odd).count() == len(ODD)
     assert simhash.compare_with_edits(odd.limit(0)).count() == 0
