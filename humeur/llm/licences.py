@@ -2,9 +2,9 @@
 
 Each known notice is a sequence of words.  The index keeps, per notice, its words
 with the highest inverse document frequency in the corpus and their places.  A
-text is looked up by a notice's rarest word; the other rare words must stand
-at the same distance from it, and the notice's key phrase must be there word by
-word.  The share of the notice's rarity found in place is its score.
+notice's key phrase must be in the text word by word, so the text is looked up by
+the phrase's rarest word.  Any of the notice's rare words may be missing: the share
+of their rarity that stands in place around the phrase is the score.
 
 Defined cases: null text counts as empty: no words, no labels, score 0.
 Repeated rows are scanned alike.
@@ -77,16 +77,22 @@ def _places(words: Column, hits: Column, phrase: tuple[str, ...]) -> Column:
     return F.transform(found, lambda h: h["at"])
 
 
+def _anchor(n: Notice, idf: dict[str, float]) -> int:
+    """Place in the key phrase of its rarest word."""
+    return max(range(len(n.key)), key=lambda k: (idf[n.key[k]], -k))
+
+
 def _share(words: Column, hits: Column, n: Notice, idf: dict[str, float]) -> Column:
-    """Largest share of the notice's rarity that stands in place around one of its rarest word's places."""
+    """Largest share of the notice's rarity that stands in place around one of its key phrase's places."""
     places = sorted(range(len(n.words)), key=lambda k: (-idf[n.words[k]], k))[:RARE_WORDS]
-    anchor, total = places[0], sum(idf[n.words[k]] for k in places)
+    total = sum(idf[n.words[k]] for k in places)
     key_at = next(k for k in range(len(n.words)) if n.words[k:k + len(n.key)] == n.key)
+    anchor = key_at + _anchor(n, idf)
 
     def found(hit: Column) -> Column:
         start = hit["at"] - anchor
         rare = sum((F.when(F.get(words, start + k).eqNullSafe(F.lit(n.words[k])), idf[n.words[k]] / total).otherwise(0.0)
-                    for k in places[1:]), F.lit(idf[n.words[anchor]] / total))
+                    for k in places), F.lit(0.0))
         return F.when(_stands(words, start + key_at, n.key), F.least(rare, F.lit(1.0))).otherwise(0.0)
 
     mine = F.filter(hits, lambda h: h["word"] == n.words[anchor])
@@ -96,7 +102,7 @@ def _share(words: Column, hits: Column, n: Notice, idf: dict[str, float]) -> Col
 def scan(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
     """``docs`` with word count, places of the fixed phrases, labels and score."""
     idf = rarity(docs, sorted({w for n in notices for w in n.words}))
-    anchors = {max(n.words, key=lambda w: (idf[w], -n.words.index(w))) for n in notices}
+    anchors = {n.key[_anchor(n, idf)] for n in notices}
     looked_up = sorted(anchors | {p.split()[0] for p in PHRASES})
     words, hits = F.col("__words"), F.col("__hits")
     numbered = F.transform(words, lambda w, i: F.when(w.isin(looked_up), F.struct(w.alias("word"), i.alias("at"))))
