@@ -4,7 +4,9 @@ The pages of a host are merged into one tree: its nodes are the places an
 element can have (tags with their class or id, from the root down).  For each
 place the tree counts which contents and which layouts the pages put there.
 Where nearly all pages agree, the entropy is low and the place belongs to the
-frame; its branch is left out of every page.  Elements that say what they are,
+frame; its branch is left out of every page.  Pages of a host with the same texts
+count as one, or the article of a page with many addresses would look like frame.
+Elements that say what they are,
 such as ``nav``, ``form`` or a class named ``cookie-notice``, are left out on
 any host, however few of its pages are known.
 
@@ -12,7 +14,7 @@ If a page marks its article (``article`` or ``main``), only that is read; the
 article's own paragraphs and headings always count as content.
 
 Defined cases: null or empty html gives an empty text; pages cut short are read
-as far as they go; a null URL has the empty host; repeated rows count as pages.
+as far as they go; a null URL has the empty host; repeated rows count as one page.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from zlib import crc32
 
 import pyarrow as pa
@@ -131,30 +134,34 @@ def main_text(page: str | None, frame: frozenset[int] = frozenset()) -> str:
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each page puts at each place: the hash of its text and of its layout."""
+    """A digest of each page's texts, and what it puts at each place: the hash of its text and of its layout."""
     for batch in batches:
-        hosts, rows = [], []
-        for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+        digests, pages = [], []
+        for page in batch["html"].to_pylist():
             found: dict[int, list[int]] = {}
+            digest = blake2b(digest_size=16)
             for around, text in blocks(page or ""):
                 body = text.encode("utf-8", "replace")
+                digest.update(body + b"\n")
                 for _, place, _ in around:
                     seen = found.setdefault(place, [0, 0])
                     seen[0] = crc32(body, seen[0])
                     seen[1] = crc32(around[-1][1].to_bytes(4, "little"), seen[1])
-            for place, (content, layout) in found.items():
-                rows += [(place, 0, content), (place, 1, layout)]
-                hosts += [host, host]
-        place, kind, value = zip(*rows) if rows else ((), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(hosts, pa.string()), pa.array(place, pa.int64()), pa.array(kind, pa.int32()),
-             pa.array(value, pa.int64())], names=["host", "place", "kind", "value"])
+            digests.append(digest.digest())
+            pages.append([{"place": place, "content": c, "layout": y} for place, (c, y) in found.items()])
+        held = pa.list_(pa.struct([("place", pa.int64()), ("content", pa.int64()), ("layout", pa.int64())]))
+        yield pa.RecordBatch.from_arrays([batch["host"], pa.array(digests, pa.binary()), pa.array(pages, held)],
+                                         names=["host", "digest", "places"])
 
 
 def site_frames(pages: DataFrame) -> DataFrame:
     """Per host the places of low importance, from the merged trees of its ``pages`` (host, html)."""
     n = F.col("n")
-    kinds = (pages.mapInArrow(_places, "host string, place long, kind int, value long")
+    distinct = (pages.mapInArrow(_places, "host string, digest binary, "
+                                          "places array<struct<place: long, content: long, layout: long>>")
+                .dropDuplicates(["host", "digest"]).select("host", F.inline("places")))
+    values = F.expr("stack(2, 0, content, 1, layout) AS (kind, value)")
+    kinds = (distinct.select("host", "place", values)
              .groupBy("host", "place", "kind", "value").agg(F.count("*").alias("n"))
              .groupBy("host", "place", "kind").agg(F.sum("n").alias("pages"), F.sum(n * F.log(n)).alias("agreed"))
              .where(F.col("pages") >= LEAST_PAGES))
