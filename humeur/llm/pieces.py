@@ -5,8 +5,9 @@ Viterbi pass gives the best score from the start to every position.  These
 scores are exact estimates for an A* search that runs backwards from the end,
 so the search completes segmentations strictly from best to worst.
 
-Pieces do not cross the mark before a word, so each word has a lattice of its own
-and a repeated word is segmented once.  The second best segmentation of a whole text
+A run of spaces stays with the word after it.  Where no piece of the vocabulary goes on
+from a word into the next, each such unit has a lattice of its own and a repeated one is
+segmented once; otherwise the whole text is one unit.  The second best segmentation of a whole text
 changes the word with the smallest loss; in general the N best change only the N - 1
 words with the smallest losses, and only these are searched further.
 
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
@@ -45,7 +47,9 @@ class PieceLattice:
     """``pieces`` maps each piece to (id, score); ``spell`` holds the ids of the 256 bytes, if any."""
 
     def __init__(self, pieces: dict[str, tuple[int, float]], spell: list[int] | None = None, unknown: int = 0) -> None:
-        self.pieces = {p: v for p, v in pieces.items() if MARK not in p[1:]}
+        self.pieces = pieces
+        crossing = any(MARK in p.lstrip(MARK) for p in pieces)
+        self.units = re.compile(".+" if crossing else f"{MARK}+[^{MARK}]*", re.S)
         self.starts = {p[:k]: None for p in self.pieces for k in range(1, len(p))} | self.pieces
         self.spell, self.unknown = spell, unknown
         self.worst = min((s for _, s in self.pieces.values()), default=0.0) - UNKNOWN
@@ -138,7 +142,7 @@ class PieceLattice:
         """Score and little-endian 32-bit ids of the ``n`` best segmentations of a text."""
         if not text:
             return [(0.0, b"")]
-        words = [MARK + w for w in text.replace(MARK, " ").split(" ")]
+        words = self.units.findall(MARK + text.replace(" ", MARK))
         known = self.known
         entries = [known.get(w) or self._learn(w) for w in words]
         ids = [e[0] for e in entries]

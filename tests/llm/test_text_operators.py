@@ -134,21 +134,24 @@ def test_chunked_tokens_equal_whole_texts(odd):
 
 
 def test_n_best_equal_enumeration():
-    def every(lattice, text):
+    def every(scores, worst, text):
         if not text:
             yield 0.0
             return
         for k in range(1, min(4, len(text) + 1)):
-            piece = lattice.pieces.get(text[:k]) or ((0, lattice.worst) if k == 1 else None)
-            if piece:
-                yield from (piece[1] + rest for rest in every(lattice, text[k:]))
+            score = scores.get(text[:k], worst if k == 1 else None)
+            if score is not None:
+                yield from (score + rest for rest in every(scores, worst, text[k:]))
 
     rng = random.Random(3)
-    for _ in range(100):
+    for turn in range(200):
         vocabulary = {"".join(rng.choice("ab▁") for _ in range(rng.randint(1, 3))) for _ in range(9)}
-        lattice = pieces.PieceLattice({p: (i, -5 * rng.random()) for i, p in enumerate(sorted(vocabulary))})
+        if turn % 2:
+            vocabulary = {"".join(sorted(p, reverse=True)) for p in vocabulary}  # marks only at the start
+        scores = {p: -5 * rng.random() for p in sorted(vocabulary)}
+        lattice = pieces.PieceLattice({p: (i, s) for i, (p, s) in enumerate(scores.items())})
         text = "".join(rng.choice("ab ") for _ in range(rng.randint(1, 7)))
-        wanted = sorted(every(lattice, "▁" + text.replace(" ", "▁")), reverse=True)[:5]
+        wanted = sorted(every(scores, lattice.worst, "▁" + text.replace(" ", "▁")), reverse=True)[:5]
         assert [s for s, _ in lattice.encode(text, 5)] == pytest.approx(wanted)
 
 
