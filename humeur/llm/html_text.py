@@ -6,6 +6,8 @@ place the tree counts which contents and which layouts the pages put there.
 Where nearly all pages agree, the entropy is low and the place belongs to the
 frame; its branch is left out of every page.  Pages of a host with the same texts
 count as one, or the article of a page with many addresses would look like frame.
+Two versions of one article agree on nearly all their text, too: the fewer pages
+agree on a place, the less of their text it may hold to count as frame.
 Elements that say what they are,
 such as ``nav``, ``form`` or a class named ``cookie-notice``, are left out on
 any host, however few of its pages are known.
@@ -21,8 +23,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from hashlib import blake2b
+from types import MappingProxyType
 from zlib import crc32
 
 import pyarrow as pa
@@ -33,8 +36,8 @@ from humeur.llm.shared import write_table
 from humeur.llm.url_filter import host_of
 from humeur.session import table
 
-#: A place seen on this many pages whose importance is below the limit belongs to the frame.
-LEAST_PAGES = 10
+#: A place seen on several pages whose importance is below the limit belongs to the frame.  At this limit
+#: up to seven pages must all agree.
 LEAST_IMPORTANCE = 0.2
 
 _PARTS = re.compile(
@@ -114,8 +117,11 @@ def blocks(page: str) -> Iterator[tuple[tuple, str]]:
     yield from flush()
 
 
-def main_text(page: str | None, frame: frozenset[int] = frozenset()) -> str:
-    """The article of a page as blocks joined by an empty line; ``frame`` lists places to leave out."""
+def main_text(page: str | None, frame: Mapping[int, bool] = MappingProxyType({})) -> str:
+    """The article of a page as blocks joined by an empty line.
+
+    ``frame`` holds the places where pages agree, and whether to leave them out; the outermost one decides.
+    """
     inside, outside, marked = [], [], False
     for around, text in blocks(page or ""):
         tags = [tag for tag, _, _ in around]
@@ -124,9 +130,8 @@ def main_text(page: str | None, frame: frozenset[int] = frozenset()) -> str:
             continue
         if "header" in tags and (article is None or tags.index("header") < article or tags[-1] not in _HEADINGS):
             continue
-        fixed = any(place in frame and not (tag in _ROOTS or (article is not None and tag in _TEXT))
-                    for tag, place, _ in around)
-        if fixed:
+        if next((frame[place] for tag, place, _ in around
+                 if place in frame and not (tag in _ROOTS or (article is not None and tag in _TEXT))), False):
             continue
         marked = marked or article is not None
         (outside if article is None else inside).append(text)
@@ -134,47 +139,60 @@ def main_text(page: str | None, frame: frozenset[int] = frozenset()) -> str:
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A digest of each page's texts, and what it puts at each place: the hash of its text and of its layout."""
+    """A digest of each page's texts, and what it puts at each place: hashes of text and layout, and the share of its text."""
     for batch in batches:
         digests, pages = [], []
         for page in batch["html"].to_pylist():
             found: dict[int, list[int]] = {}
+            total = 0
             digest = blake2b(digest_size=16)
             for around, text in blocks(page or ""):
                 body = text.encode("utf-8", "replace")
                 digest.update(body + b"\n")
+                size = 0 if any(noise for _, _, noise in around) else len(text)
+                total += size
                 for _, place, _ in around:
-                    seen = found.setdefault(place, [0, 0])
+                    seen = found.setdefault(place, [0, 0, 0])
                     seen[0] = crc32(body, seen[0])
                     seen[1] = crc32(around[-1][1].to_bytes(4, "little"), seen[1])
+                    seen[2] += size
             digests.append(digest.digest())
-            pages.append([{"place": place, "content": c, "layout": y} for place, (c, y) in found.items()])
-        held = pa.list_(pa.struct([("place", pa.int64()), ("content", pa.int64()), ("layout", pa.int64())]))
+            pages.append([{"place": place, "content": c, "layout": y, "share": size / max(total, 1)}
+                          for place, (c, y, size) in found.items()])
+        held = pa.list_(pa.struct([("place", pa.int64()), ("content", pa.int64()), ("layout", pa.int64()),
+                                   ("share", pa.float64())]))
         yield pa.RecordBatch.from_arrays([batch["host"], pa.array(digests, pa.binary()), pa.array(pages, held)],
                                          names=["host", "digest", "places"])
 
 
 def site_frames(pages: DataFrame) -> DataFrame:
-    """Per host the places of low importance, from the merged trees of its ``pages`` (host, html)."""
+    """Per host the places of low importance, from the merged trees of its ``pages`` (host, html).
+
+    Each is marked true if it is frame, and false if it holds too much of the text for so few pages.
+    """
     n = F.col("n")
     distinct = (pages.mapInArrow(_places, "host string, digest binary, "
-                                          "places array<struct<place: long, content: long, layout: long>>")
+                                          "places array<struct<place: long, content: long, layout: long, share: double>>")
                 .dropDuplicates(["host", "digest"]).select("host", F.inline("places")))
     values = F.expr("stack(2, 0, content, 1, layout) AS (kind, value)")
-    kinds = (distinct.select("host", "place", values)
-             .groupBy("host", "place", "kind", "value").agg(F.count("*").alias("n"))
-             .groupBy("host", "place", "kind").agg(F.sum("n").alias("pages"), F.sum(n * F.log(n)).alias("agreed"))
-             .where(F.col("pages") >= LEAST_PAGES))
+    kinds = (distinct.select("host", "place", "share", values)
+             .groupBy("host", "place", "kind", "value").agg(F.count("*").alias("n"), F.sum("share").alias("share"))
+             .groupBy("host", "place", "kind")
+             .agg(F.sum("n").alias("pages"), F.sum(n * F.log(n)).alias("agreed"), F.sum("share").alias("share"))
+             .where("pages > 1"))
     entropy = 1 - F.col("agreed") / F.col("pages") / F.log("pages")
-    return (kinds.groupBy("host", "place").agg(F.max(entropy).alias("importance"))
-            .where(F.col("importance") < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_list("place").alias("frame")))
+    # Each further page that agrees halves the text that must be left beside the place.
+    fits = F.col("share") / F.col("pages") <= 1 - F.pow(F.lit(2.0), -F.col("pages"))
+    return (kinds.groupBy("host", "place").agg(F.max(entropy).alias("importance"), F.every(fits).alias("fits"))
+            .where(F.col("importance") < LEAST_IMPORTANCE)
+            .groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("place", "fits"))).alias("frame")))
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """``pages`` (url, html and any other columns) with their main ``text`` in place of the html."""
     @F.arrow_udf("string")
     def read(page: pa.Array, frame: pa.Array) -> pa.Array:
-        return pa.array([main_text(p, frozenset(f or ())) for p, f in zip(page.to_pylist(), frame.to_pylist())], pa.string())
+        return pa.array([main_text(p, dict(f or ())) for p, f in zip(page.to_pylist(), frame.to_pylist())], pa.string())
 
     hosted = pages.withColumn("__host", host_of(F.col("url")))
     # Written first, so that Spark knows its size: a small table is sent to the pages, which then stay where they are.
