@@ -89,7 +89,7 @@ def _prefixes(values: np.ndarray, counts: np.ndarray, known: np.ndarray, copies:
         order = shared[np.lexsort((have[shared], often[shared]))][:spare]
         met = np.cumsum(often[order] - copies[i])
         k = 1
-        while k < min(MOST_MATCHES, n) and met[min(shortest + k - 1 - own[i], len(met)) - 1] / k > CHEAP_CANDIDATES:
+        while k < min(MOST_MATCHES, _needed(n, percent)) and met[min(shortest + k - 1 - own[i], len(met)) - 1] / k > CHEAP_CANDIDATES:
             k += 1
         prefix.append(have[order[:shortest + k - 1 - own[i]]].view(np.int64))
         matches.append(k)

@@ -38,3 +38,27 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
                     label = [low if x == high else x for x in label]
         got = near_join.link_groups(docs, width, percent).orderBy(F.col("doc_id")).collect()
         assert [r.component_id for r in got] == label
+
+
+def test_short_common_texts_are_not_asked_for_more_than_similar_ones_share():
+    """Six shingles that many texts hold, with a partner that shares five of them."""
+    one = np.arange(6, dtype=np.uint64)
+    many = np.full(6, 1000)
+    for percent in (70, 80, 90):
+        _, matches, _ = near_join._prefixes(one, np.array([6]), many, np.array([1]), percent)
+        assert matches[0] <= -(-6 * percent // 100)
+
+
+def test_short_common_texts_at_70_percent_equal_a_comparison_of_all_pairs(spark):
+    texts = [" ".join(f"c{i}" for i in range(7) if i != left) for left in range(7)]
+    texts += [f"c{i} c{i + 1} c{i + 2} u{k}" for k in range(40) for i in (0, 2, 4)]
+    sets = [set(t.split()) for t in texts]
+    label = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 70 * len(a | b) and label[i] != label[j]:
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_join.link_groups(docs, 1, 70).orderBy("doc_id").collect()
+    assert [r.component_id for r in got] == label
