@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from humeur.functions.status import is_json_object
-from humeur.session import fence
+from humeur.functions.status import parse_object
+from humeur.session import computed_once
+
+FIELDS = StructType([StructField(name, StringType()) for name in ("created_at", "text", "payload")])
 
 # Rejection reasons of a topic record, in the order they are tested.
 EMPTY, NOT_JSON, NO_TEXT = "empty", "not_json", "no_text"
@@ -28,29 +31,18 @@ def encode(created_at: Column, text: Column, line: Column) -> Column:
 
 
 def decode(value: Column) -> Column:
-    """Struct of (reason, created_at, text, payload) for a message value.
+    """Struct of (created_at, text, payload) for a message value; null when it is not one JSON object in UTF-8.
 
-    ``reason`` is null for an accepted record.  A value that is not one
-    complete JSON object decodes to null fields.  Fields that are not strings
-    come as their JSON text.
+    Fields that are not strings come as their JSON text.
     """
-    valid = F.when(F.is_valid_utf8(value.cast("string")), value.cast("string"))
-    is_object = is_json_object(valid)
-    fields = F.from_json(F.when(is_object, valid), "created_at string, text string, payload string")
-    reason = (F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(EMPTY))
-              .when(~F.coalesce(is_object, F.lit(False)), F.lit(NOT_JSON))
-              .when(fields["text"].isNull(), F.lit(NO_TEXT)))
-    return F.struct(reason.alias("reason"), *(fields[n].alias(n) for n in ("created_at", "text", "payload")))
+    return parse_object(F.when(F.is_valid_utf8(value.cast("string")), value.cast("string")), FIELDS)
 
 
 def decoded_records(records):
-    """Topic records with ``accepted``, ``reason`` and the three envelope fields.
-
-    Each value is decoded once; the fence keeps filters on the result from
-    being rewritten into a second decode.
-    """
-    d = fence(records.withColumn("_env", decode(F.col("value"))))
-    return d.select(
-        "*", F.col("_env.reason").alias("reason"), F.col("_env.reason").isNull().alias("accepted"),
-        F.col("_env.created_at").alias("created_at"), F.col("_env.text").alias("text"),
-        F.col("_env.payload").alias("payload")).drop("_env")
+    """Topic records with ``accepted``, ``reason`` and the three envelope fields."""
+    d = records.withColumn("_env", computed_once(decode(F.col("value"))))
+    reason = (F.when(F.coalesce(F.octet_length("value"), F.lit(0)) == 0, F.lit(EMPTY))
+              .when(F.col("_env").isNull(), F.lit(NOT_JSON))
+              .when(F.col("_env.text").isNull(), F.lit(NO_TEXT)))
+    return d.select("*", reason.alias("reason"), reason.isNull().alias("accepted"), "_env.created_at", "_env.text",
+                    "_env.payload").drop("_env")

@@ -12,11 +12,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, LongType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, BooleanType, LongType, StringType, StructField,
                                StructType)
 
 from humeur.functions.text import word_runs
-from humeur.session import fence
+from humeur.session import computed_once
 
 # The extended form of a post, present when its text exceeds the short limit.
 _EXTENDED = StructType([StructField("full_text", StringType())])
@@ -41,8 +41,9 @@ ORIGINAL_SCHEMA = StructType(_POST_FIELDS)
 POST_SCHEMA = StructType(_POST_FIELDS + [StructField("retweeted_status", ORIGINAL_SCHEMA)])
 
 # Service time, e.g. 'Wed Sep 01 10:07:57 +0000 2021'.
-SERVICE_TIME = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
-ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
+SERVICE_TIME = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}\z"
+# The form of times in envelopes and stores, e.g. '2021-09-01T10:07:57'.
+ISO_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
 
 TRACKED_PHRASES = ("vaccin covid",)
 LANGUAGES = ("fr",)
@@ -51,21 +52,21 @@ LANGUAGES = ("fr",)
 NOT_JSON, NO_POST, BAD_TIME, NO_TEXT = "not_json", "no_post", "bad_time", "no_text"
 
 
-def is_json_object(line: Column) -> Column:
-    """True when the line is one complete JSON object (not an array, scalar or cut text).
+def parse_object(text: Column, fields: StructType) -> Column:
+    """The declared fields of ``text``; null unless it is exactly one complete JSON object.
 
-    White space around the object is allowed.  As an element of a longer
-    array the line must be exactly one value, which anything before or after
-    the object breaks.
+    White space around the object and repeated keys are allowed; cut text,
+    further values, single quotes and raw control characters are not.  The
+    text is parsed once, as the first of two elements of an array.  The second
+    one holds a checksum of the text, so nothing inside the text can end the
+    array early and pass for it.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
-    return F.coalesce(alone, F.lit(False)) & F.json_object_keys(line).isNotNull()
-
-
-def parse_post(line: Column) -> Column:
-    """The declared post struct of a line; null when the line is not one JSON object."""
-    return F.when(is_json_object(line), F.from_json(line, POST_SCHEMA))
-
+    mark = F.xxhash64(text).cast("string")
+    element = StructType([*fields, StructField("_mark", StringType())])
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_mark":"'), mark, F.lit('"}]')), ArrayType(element),
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = F.filter(F.array(pair), lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1))["_mark"] == mark))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def resolved_text(post: Column) -> Column:
@@ -100,6 +101,11 @@ def iso_time(service_time: Column) -> Column:
     return F.when(ok, F.replace(utc.cast("string"), F.lit(" "), F.lit("T")))
 
 
+def posted_at(created_at: Column) -> Column:
+    """The UTC wall time that an ISO text names; null when it has another form or is no real time."""
+    return F.when(created_at.rlike(ISO_FORM), created_at.try_cast("timestamp_ntz"))
+
+
 def track_match(text: Column, phrases: Iterable[str] = TRACKED_PHRASES) -> Column:
     """True when every word of any phrase is a whole token of the lower-cased text."""
     tokens = word_runs(text)
@@ -118,19 +124,15 @@ def track_match(text: Column, phrases: Iterable[str] = TRACKED_PHRASES) -> Colum
     return F.coalesce(out, F.lit(False))
 
 
-def reject_reason(line: Column, post: Column) -> Column:
-    """First reason ingest rejects a line, or null when it is accepted."""
-    return (F.when(~F.coalesce(is_json_object(line), F.lit(False)), F.lit(NOT_JSON))
+def reject_reason(post: Column) -> Column:
+    """First reason ingest rejects a parsed line, or null when it is accepted."""
+    return (F.when(post.isNull(), F.lit(NOT_JSON))
             .when(post["id"].isNull(), F.lit(NO_POST))
             .when(iso_time(post["created_at"]).isNull(), F.lit(BAD_TIME))
             .when(resolved_text(post).isNull(), F.lit(NO_TEXT)))
 
 
 def with_post(df, line_col: str = "line"):
-    """Add the parsed ``post`` struct and the rejection ``reason`` to landed lines.
-
-    Each line is parsed once; the fence keeps filters on the result from
-    being rewritten into a second parse.
-    """
-    out = df.withColumn("post", parse_post(F.col(line_col)))
-    return fence(out.withColumn("reason", reject_reason(F.col(line_col), F.col("post"))))
+    """Add the parsed ``post`` struct (null when not one JSON object) and the rejection ``reason``."""
+    out = df.withColumn("post", computed_once(parse_object(F.col(line_col), POST_SCHEMA)))
+    return out.withColumn("reason", reject_reason(F.col("post")))

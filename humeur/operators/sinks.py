@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from humeur.functions.status import ISO_FORM
 from humeur.functions.text import predicted_class, sentiment_name
 from humeur.sources.stores import RECORD_KEY, document_id
 
 POST_KEY = ["created_at", "text", "payload"]
-ISO_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 
 
 def daily_sentiment(scored: DataFrame) -> DataFrame:

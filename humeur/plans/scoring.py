@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from humeur.functions import envelope as E
 from humeur.functions import text as T
+from humeur.functions.status import ISO_FORM
 from humeur.operators import metrics as M
 from humeur.operators.fixed_model import FixedModel, score_frame
 from humeur.plans.corpus import corpus, stop_words
 from humeur.session import run_folder, table, written
 
-ISO_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 
 
 def deployed_model(spark: SparkSession, root: str) -> FixedModel:

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from humeur.functions.posts import post_ids, withdrawn_id
 from humeur.operators import sinks
 from humeur.operators.artefacts import load_vocabulary, save_vocabulary
 from humeur.operators.fixed_model import FixedModel, score_frame
 from humeur.operators.vocabulary import NUM_WORDS
-from humeur.session import run_folder, table
+from humeur.session import computed_once, run_folder, table, written
 from humeur.sources import stores
 
 
@@ -65,6 +66,27 @@ def upsert_documents(spark: SparkSession, scored: DataFrame, store_path: str) ->
     return inserted.select("date", "text", "payload", "cleaned_text", "prediction", "sentiment")
 
 
+def apply_delete_notices(spark: SparkSession, lines: DataFrame, table_path: str, store_path: str) -> DataFrame:
+    """Remove withdrawn posts, and reposts of them, from both stores; return the documents that stay.
+
+    ``lines`` are landed lines, delete notices among them.  Rows whose payload
+    is no post stay.  Running it again changes nothing.
+    """
+    withdrawn = written(lines.select(computed_once(withdrawn_id(F.col("line"))).alias("withdrawn"))
+                        .where("withdrawn IS NOT NULL").distinct(), run_folder(spark, "withdrawn"))
+
+    def mark(rows: DataFrame) -> DataFrame:
+        ids = rows.withColumn("_ids", computed_once(post_ids(F.col("payload"))))
+        own, shared = withdrawn.withColumnRenamed("withdrawn", "_own"), withdrawn.withColumnRenamed("withdrawn", "_shared")
+        found = (ids.join(own, F.col("_ids.id") == F.col("_own"), "left")
+                 .join(shared, F.col("_ids.retweeted_status.id") == F.col("_shared"), "left"))
+        return found.withColumn("_gone", F.col("_own").isNotNull() | F.col("_shared").isNotNull())
+
+    stores.remove(spark, table_path, mark)
+    stores.remove(spark, store_path, mark)
+    return stores.read_table(spark, store_path)
+
+
 def vocabulary_roundtrip(spark: SparkSession, root: str, num_words: int = NUM_WORDS) -> DataFrame:
     """Save the capped deployed vocabulary as an artefact and load it back."""
     path = run_folder(spark, "vocabulary")

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -42,18 +42,15 @@ def ship_package(spark: SparkSession) -> None:
     sc.addPyFile(archive)
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """Keep later filters above this point of the plan.
+def computed_once(column: Column) -> Column:
+    """The same values, never computed again by a later filter or projection.
 
-    The optimizer moves deterministic filters below projections and
-    repartitions, inlining the expressions they use; an expensive parse
-    computed once here would then also run inside the filter, and work
-    meant to follow a redistribution would run before it.  A filter on a
-    nondeterministic, always-true condition cannot be crossed; the
-    partition id is used because the optimizer folds comparisons on the
-    known range of ``rand``.
+    The optimizer copies the expressions behind a column into the filters and
+    projections that use it, so a costly parse would run once per use.  It
+    does not copy what might change between evaluations, and takes the
+    always-true condition on the partition id for that.
     """
-    return df.where(F.spark_partition_id() >= F.lit(0))
+    return F.when(F.spark_partition_id() >= 0, column)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -5,7 +5,9 @@ the streams and by the upkeep jobs.  A store is versioned: each replacement
 writes a new ``version=N`` folder, and readers take the newest version whose
 job committed (its ``_SUCCESS`` marker), so a replacement becomes visible in
 one step and a failed one is never seen.  Appends add files to the current
-version.  A plain Parquet table with no version folders is read as it is.
+version.  A removal rewrites only the files that hold a removed row; its version
+lists the other files, which stay where they are, under ``_kept``.
+A plain Parquet table with no version folders is read as it is.
 A store has one writer at a time: run upkeep while its stream is stopped.
 
 Documents carry a 24-hex ``_id`` derived from their key, so writing the
@@ -15,6 +17,8 @@ same document twice is detected by the key rather than by luck.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +58,13 @@ def current_path(spark: SparkSession, path: str) -> str:
     return f"{path.rstrip('/')}/version={committed[-1]}" if committed else path
 
 
+def current_paths(spark: SparkSession, path: str) -> list[str]:
+    """The folder of the current version and the files of earlier versions that still belong to it."""
+    where = current_path(spark, path)
+    kept = f"{where}/_kept"
+    return [where, *(r[0] for r in spark.read.text(kept).collect())] if exists(spark, kept) else [where]
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether the store has contents to read: a committed version or a plain table."""
     versions = _versions(spark, path)
@@ -69,10 +80,10 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     """
     if schema and not is_written(spark, path):
         return spark.createDataFrame([], schema)
-    where = current_path(spark, path)
-    spark.catalog.refreshByPath(where)
+    paths = current_paths(spark, path)
+    spark.catalog.refreshByPath(paths[0])
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(where)
+    return reader.parquet(*paths)
 
 
 def append(df: DataFrame, path: str) -> None:
@@ -98,14 +109,24 @@ def append_records(df: DataFrame, path: str) -> None:
     ``df`` can match; that range filter reaches the Parquet statistics, so
     files of other offsets are skipped.  ``df`` is read twice: pass it cached.
     """
-    spark = df.sparkSession
-    if is_written(spark, path):
-        low, high = df.agg(F.min("offset"), F.max("offset")).first()
-        if low is None:
-            return
-        held = read_table(spark, path).where(F.col("offset").between(low, high)).select(*RECORD_KEY)
-        df = df.join(held, RECORD_KEY, "left_anti").select(*df.columns)
-    append(df, path)
+    if is_written(df.sparkSession, path):
+        df = new_records(df, read_table(df.sparkSession, path))
+    if df is not None:
+        append(df, path)
+
+
+def new_records(df: DataFrame, held: DataFrame) -> DataFrame | None:
+    """The rows of ``df`` whose record ``held`` lacks; nothing when ``df`` is empty."""
+    low, high = df.agg(F.min("offset"), F.max("offset")).first()
+    if low is None:
+        return None
+    held = held.where(F.col("offset").between(low, high)).select(*RECORD_KEY)
+    return df.join(held, RECORD_KEY, "left_anti").select(*df.columns)
+
+
+def _next_version(spark: SparkSession, path: str) -> str:
+    versions = _versions(spark, path)
+    return f"{path.rstrip('/')}/version={versions[-1][0] + 1 if versions else 1}"
 
 
 def replace(df: DataFrame, path: str) -> str:
@@ -114,14 +135,39 @@ def replace(df: DataFrame, path: str) -> str:
     ``df`` may read the table itself: it is written to a fresh version
     folder, and the committed marker of that write is the switch.
     """
-    spark = df.sparkSession
-    versions = _versions(spark, path)
-    nxt = versions[-1][0] + 1 if versions else 1
-    target = f"{path.rstrip('/')}/version={nxt}"
+    target = _next_version(df.sparkSession, path)
     df.write.mode("errorifexists").parquet(target)
     return target
 
 
+def _plain(uri: str) -> str:
+    """A file's address without the escapes that Spark adds when it reports one."""
+    parts = urlparse(uri)
+    place = f"{parts.scheme}://{parts.netloc}" if parts.netloc else f"{parts.scheme}:" if parts.scheme else ""
+    return place + unquote(parts.path)
+
+
+def remove(spark: SparkSession, path: str, mark: Callable[[DataFrame], DataFrame]) -> int:
+    """Remove rows from the store and return how many files held one.
+
+    ``mark`` adds the boolean column ``_gone`` to the rows it is given.  Only
+    files with such rows are written again; the new version takes over all
+    others by name.  When no row is to go, the store stays as it is.
+    """
+    rows = read_table(spark, path)
+    files = {_plain(f) for f in rows.inputFiles()}
+    placed = rows.select("*", F.col("_metadata.file_path").alias("_file"))
+    touched = {_plain(r[0]) for r in mark(placed).where("_gone").select("_file").distinct().collect()}
+    if not touched:
+        return 0
+    target = _next_version(spark, path)
+    kept = spark.createDataFrame([(f,) for f in sorted(files - touched)], "value string")
+    kept.coalesce(1).write.text(f"{target}/_kept")
+    left = mark(spark.read.schema(rows.schema).parquet(*sorted(touched))).where("NOT _gone")
+    left.select(*rows.columns).write.mode("append").parquet(target)
+    return len(touched)
+
+
 def document_id(*key: Column) -> Column:
     """A 24-hex document id derived from the key; nulls and empty strings differ."""
     parts = [F.coalesce(F.concat(F.lit("s"), k.cast("string")), F.lit("n")) for k in key]

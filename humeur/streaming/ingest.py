@@ -19,41 +19,21 @@ from pyspark.sql.streaming import StreamingQuery
 from humeur.functions import envelope as E
 from humeur.functions import status as S
 from humeur.plans.ingest import envelopes
+from humeur.sources.topics import TopicSink, TopicSource, batch_folder
 
 
-def stream_parquet(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet table as a file stream, its schema declared from the table's footer.
-
-    ``source`` may be a folder of files or one file; a single file is read
-    by streaming its folder with a file-name filter.
-    """
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(path).isFile():
-        reader = reader.option("pathGlobFilter", path.getName())
-        source = path.getParent().toString()
-    return reader.parquet(source)
-
-
-def read_lines(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """Landed lines under ``source`` as a stream, with the landing schema declared."""
-    return stream_parquet(spark, source, files_per_batch)
-
-
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id}"
+def stream_records(spark: SparkSession, source: str | TopicSource, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of ``source``, a topic or the path of a Parquet table, as a stream."""
+    if isinstance(source, str):
+        source = TopicSource(source, options={"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {})
+    return source.stream(spark)
 
 
 @dataclass
 class IngestSinks:
     """Where ingest publishes envelopes and quarantines rejected lines."""
 
-    topic: str
+    topic: TopicSink
     quarantine: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -67,7 +47,7 @@ class IngestSinks:
                                 & S.track_match(text, S.TRACKED_PHRASES))
             kept = kept.select("line_no", S.iso_time(post["created_at"]).alias("created_at"),
                                text.alias("text"), F.col("line").alias("payload"))
-            envelopes(kept).write.mode("overwrite").parquet(batch_folder(self.topic, batch_id))
+            self.topic.publish(envelopes(kept), batch_id)
         finally:
             parsed.unpersist()
 

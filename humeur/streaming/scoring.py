@@ -24,14 +24,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from humeur.functions import envelope as E
 from humeur.functions import text as T
+from humeur.functions.status import ISO_FORM
 from humeur.operators.fixed_model import FixedModel, score_frame
 from humeur.sources import stores
-from humeur.streaming.ingest import stream_parquet
+from humeur.sources.topics import TopicSource
+from humeur.streaming.ingest import stream_records
 
-ISO_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 
 
-def read_records(spark: SparkSession, source: str, files_per_batch: int | None = None,
+def read_records(spark: SparkSession, source: str | TopicSource, files_per_batch: int | None = None,
                  dedup_delay: str | None = None) -> DataFrame:
     """Topic records under ``source`` as a stream, one row per (partition, offset).
 
@@ -41,7 +42,7 @@ def read_records(spark: SparkSession, source: str, files_per_batch: int | None =
     first one, and keys older than the watermark leave the state store, so
     state stays bounded on an endless topic.
     """
-    records = stream_parquet(spark, source, files_per_batch)
+    records = stream_records(spark, source, files_per_batch)
     keys = ["topic", "partition", "offset"]
     if dedup_delay is None:
         return records.dropDuplicates(keys)
@@ -121,10 +122,10 @@ def scoring_batch_writer(sinks: ScoringSinks, prediction: Callable[[Column], Col
 
 
 def start_scoring(records: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
+                  every: str | None = None) -> StreamingQuery:
+    """Start scoring what there is now and end, or go on with a micro-batch ``every`` interval."""
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def read_scored_table(spark: SparkSession, path: str) -> DataFrame:

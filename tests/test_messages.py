@@ -12,10 +12,21 @@ from humeur.operators.fixed_model import weights_by_id
 @pytest.mark.parametrize("line, complete", [
     ('{"a": 1}', True), ('{"a": 1}\r\n', True), ('\t{"a": 1} ', True), ('{"a": 1, "a": 2}', True), ("{}", True),
     ('{"a": 1} {"x": 1}', False), ('{"a": 1} oops}', False), ('{"a": 1},{"b": 2}', False), ('{"a": ', False),
-    ("[]", False), ("null", False), ("3", False), ("", False), (None, False)])
+    ("[]", False), ("null", False), ("3", False), ("", False), (None, False),
+    ("{'a': 1}", False), ('{"a": {\'b\': 1}}', False), ('{"a": "x\ty"}', False), ('{"a": NaN}', False), ('{"a": 1,}', False),
+    ('{"id": "text"}', True), ('{"id": 1}]', False), ('{"id": 1},{"_mark": ""}],[1', False), ("{a: 1}", False)])
 def test_one_complete_object(spark, line, complete):
     df = spark.createDataFrame([(line,)], "line string")
-    assert bool(df.select(status.is_json_object(F.col("line"))).first()[0]) is complete
+    assert df.select(status.parse_object(F.col("line"), status.POST_SCHEMA).isNotNull()).first()[0] is complete
+    assert (status.with_post(df).first().reason != "not_json") is complete
+
+
+def test_lines_and_values_are_parsed_once(spark):
+    lines = status.with_post(spark.createDataFrame([("{}",)], "line string")).where("reason IS NULL AND post.lang = 'fr'")
+    values = envelope.decoded_records(spark.createDataFrame([(b"{}",)], "value binary")).where("accepted AND text > ''")
+    for df in (lines, values):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1
 
 
 def test_envelope_keeps_any_accepted_line(spark):
@@ -25,7 +36,7 @@ def test_envelope_keeps_any_accepted_line(spark):
     assert [json.loads(r.value) for r in rows.collect()] == [
         {"created_at": "t", "text": 'ends in "}', "payload": {"id": 2, "n": {"x": "é}"}}},
         {"created_at": None, "text": None, "payload": {"id": 2, "n": {"x": "é}"}}}]
-    back = [r[0] for r in rows.select(envelope.decode(F.col("value"))).collect()]
+    back = envelope.decoded_records(rows).collect()
     assert [(r.reason, r.created_at, r.text) for r in back] == [(None, "t", 'ends in "}'), ("no_text", None, None)]
 
 

@@ -48,7 +48,7 @@ def test_envelope_roundtrip(spark):
     line = post(text="é \"q\"\n")
     df = spark.createDataFrame([("2021-09-01T10:07:57", "é \"q\"\n", line)], "c string, t string, p string")
     enc = df.select(E.encode(F.col("c"), F.col("t"), F.col("p")).alias("value"))
-    dec = enc.select(E.decode(F.col("value")).alias("d")).select("d.*").collect()[0]
+    dec = E.decoded_records(enc).collect()[0]
     assert dec.reason is None and dec.created_at == "2021-09-01T10:07:57" and dec.text == "é \"q\"\n"
     assert json.loads(dec.payload) == json.loads(line)
 
@@ -56,5 +56,5 @@ def test_envelope_roundtrip(spark):
 def test_decode_rejections(spark):
     values = [None, b"", b"\xff\xfe", b"[1]", b"12", b'{"text": 12}', b'{"created_at": "x"}', b'{"text": "a"']
     df = spark.createDataFrame([(v,) for v in values], "value binary")
-    got = [r[0] for r in df.select(E.decode(F.col("value"))["reason"]).collect()]
+    got = [r[0] for r in E.decoded_records(df).select("reason").collect()]
     assert got == ["empty", "empty", "not_json", "not_json", "not_json", None, "no_text", "not_json"]

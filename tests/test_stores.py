@@ -24,7 +24,7 @@ def publish(spark, source, offsets):
 def score(spark, source, folder, checkpoint, files_per_batch):
     sinks = SS.ScoringSinks(f"{folder}/table", f"{folder}/documents", f"{folder}/quarantine")
     write = SS.scoring_batch_writer(sinks, lambda text: F.length(text) / F.lit(100.0), [])
-    SS.start_scoring(SI.stream_parquet(spark, source, files_per_batch), write, checkpoint).awaitTermination()
+    SS.start_scoring(SI.stream_records(spark, source, files_per_batch), write, checkpoint).awaitTermination()
     return sinks
 
 
