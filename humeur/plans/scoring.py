@@ -8,6 +8,8 @@ Topic records are decoded with Column expressions; exact repeats of a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from humeur.functions import text as T
 from humeur.functions.status import ISO_FORM
 from humeur.operators import metrics as M
 from humeur.operators.fixed_model import FixedModel, score_frame
+from humeur.operators.network import Predict, sequence_scorer
 from humeur.plans.corpus import corpus, stop_words
 from humeur.session import run_folder, table, written
 
@@ -26,10 +29,21 @@ def deployed_model(spark: SparkSession, root: str) -> FixedModel:
     return FixedModel.load(spark, table(spark, root, "word_index"), table(spark, root, "model_weights"))
 
 
-def score_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Padded ids, probability of positive and sentiment of every corpus text."""
+def score_sequences(spark: SparkSession, root: str, load: Callable[[], Predict] | None = None) -> DataFrame:
+    """Padded ids, probability of positive and sentiment of every corpus text.
+
+    Without ``load`` the deployed model scores.  Otherwise ``load`` is called
+    once in each Python worker and returns the model: a function from a matrix
+    of padded id sequences to one probability per row.
+    """
     model = deployed_model(spark, root)
-    scored = score_frame(model, corpus(spark, root).select("tweet_id", "text"), keep_ids=True)
+    texts = corpus(spark, root).select("tweet_id", "text")
+    if load:
+        scored = texts.select("tweet_id", model.ids(F.col("text")).alias("ids"))
+        scored = scored.withColumn("prediction", sequence_scorer(load)(F.col("ids")))
+        scored = scored.withColumn("sentiment", T.sentiment_name(F.col("prediction")))
+    else:
+        scored = score_frame(model, texts, keep_ids=True)
     return scored.select("tweet_id", "ids", "prediction", "sentiment")
 
 

@@ -10,6 +10,7 @@ load the vocabulary and the model from there.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,10 @@ from humeur.functions import text as T
 from humeur.operators import metrics as M
 from humeur.operators.embeddings import word_vectors
 from humeur.operators import training as TR
+from humeur.operators.network import SequenceNetwork, train_network
 from humeur.operators import vocabulary as V
 from humeur.operators.artefacts import load_vocabulary, save_vocabulary
+from humeur.operators.tuning import SETTINGS, Setting, cross_validate
 from humeur.plans.corpus import corpus, stop_words
 from humeur.session import run_folder, written
 
@@ -153,6 +156,50 @@ def evaluate_trained_model(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{train_sentiment_model(spark, root).folder}/confusion_matrix")
 
 
+def tune_classifier(spark: SparkSession, root: str, settings: Sequence[Setting] = SETTINGS) -> DataFrame:
+    """Choose the training settings by cross-validation on the 'train' rows and check them on the 'valid' rows.
+
+    The chosen setting is fitted again on all 'train' rows; that model and its
+    vocabulary are saved under the run folder, ready for scoring.
+    """
+    folder = run_folder(spark, "tuning")
+    vocab, seqs = _split_sequences(spark, root)
+    save_vocabulary(vocab, f"{folder}/vocabulary")
+    seqs = written(seqs, f"{folder}/sequences")
+    tuned = cross_validate(seqs.where(F.col("split") == "train"), settings)
+    tuned.model.save(spark, f"{folder}/model")
+    valid = _predictions(tuned.model, seqs.where(F.col("split") == "valid"))
+    accuracy = valid.agg(F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0]
+    rows = [(*score, score[0] == tuned.chosen.name, accuracy if score[0] == tuned.chosen.name else None)
+            for score in tuned.scores]
+    return written(spark.createDataFrame(rows, "setting string, n_scored bigint, cv_loss double, cv_accuracy double, "
+                                               "chosen boolean, valid_accuracy double"), f"{folder}/settings")
+
+
+def train_sequence_network(spark: SparkSession, root: str, rounds: int = ROUNDS) -> DataFrame:
+    """Train a neural classifier on the id sequences, save it, and score the 'valid' rows with the saved network.
+
+    The network, its vocabulary and the loss and accuracy of each round are
+    left under one run folder.
+    """
+    folder = run_folder(spark, "network")
+    vocab, seqs = _split_sequences(spark, root)
+    save_vocabulary(vocab, f"{folder}/vocabulary")
+    seqs = written(seqs, f"{folder}/sequences")
+    network, history = train_network(seqs, rounds)
+    network.save(spark, f"{folder}/model")
+    spark.createDataFrame(history, "epoch int, loss double, accuracy double, val_loss double, val_accuracy double") \
+        .write.parquet(f"{folder}/history")
+    return score_with_network(spark, seqs.where(F.col("split") == "valid"), f"{folder}/model")
+
+
+def score_with_network(spark: SparkSession, rows: DataFrame, model: str) -> DataFrame:
+    """Score labelled, padded sequences with the network saved at ``model``."""
+    score = SequenceNetwork.load(spark, model).scorer()
+    scored = rows.select("tweet_id", F.col("label").cast("int").alias("label"), score(F.col("ids")).alias("prediction"))
+    return scored.withColumn("predicted", T.predicted_class(F.col("prediction")))
+
+
 class TrainedScorer:
     """The saved vocabulary and model, loaded once and applied as Columns."""
 
