@@ -2,20 +2,29 @@
 
 A byte-level tokenizer never joins what a single space between two visible
 characters separates, so a text is cut there and each chunk is encoded once
-and remembered.  Texts of natural language repeat their chunks, which makes
-this several times faster than encoding whole texts and gives the same ids.
+and remembered.  New chunks are encoded many at a time, joined again by their
+spaces; the ids that begin with a space then show where each chunk starts.
+Texts of natural language repeat their chunks, which makes this several times
+faster than encoding whole texts and gives the same ids.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 
 import numpy as np
+
+# Spark already runs a task on every core.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 from tokenizers import Tokenizer
 
-#: Chunks remembered per worker process; beyond that it starts afresh.
-REMEMBERED = 300_000
+#: Chunks remembered per worker process; as many again are kept from before.
+REMEMBERED = 250_000
+#: Longer chunks (in characters) are rarely repeated and never remembered.
+LONGEST = 60
+_JOINED = 200
 _SPACE_RUN = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -24,38 +33,56 @@ class ChunkEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how a space is written
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _encode(self, chunks: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
+        return [np.array(one.ids, "<u4").tobytes() for one in found]
+
+    def _encode_joined(self, chunks: list[str]) -> list[bytes]:
+        """Ids of chunks that hold no space, each with a space before it."""
+        joined = [" " + " ".join(chunks[at:at + _JOINED]) for at in range(0, len(chunks), _JOINED)]
+        ids = np.frombuffer(b"".join(self._encode(joined)), "<u4")
+        starts = np.flatnonzero(self.opens[ids])
+        if len(starts) != len(chunks):
+            raise ValueError("the tokenizer does not write each space as the start of a token")
+        data, cuts = ids.tobytes(), (4 * np.append(starts, len(ids))).tolist()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def _learn(self, chunks: set[str]) -> None:
-        new = [c for c in chunks if c not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list(chunks)
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[chunk] = np.array(found.ids, "<u4").tobytes()
+        """Make sure that ``recent`` holds the ids of all ``chunks``."""
+        if len(self.recent) > REMEMBERED:
+            self.older, self.recent = self.recent, {}
+        new = chunks.difference(self.recent)
+        again = new.intersection(self.older)
+        self.recent.update((c, self.older[c]) for c in again)
+        new -= again
+        odd = [c for c in new if " " in c or not c or c[-1].isspace()]
+        plain = list(new.difference(odd))
+        self.recent.update(zip(plain, self._encode_joined(plain)))
+        self.recent.update(zip(odd, self._encode([" " + c for c in odd])))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers; null counts as empty."""
-        split, out, waiting, size = [], [], set(), 0
+        split, waiting = [], set()
         for text in texts:
             text = text or ""
-            parts = _CUT.split(text) if _SPACE_RUN.search(text) else text.split(" ")
-            # The space belongs to the chunk that follows it.
-            chunks = [parts[0], *map(" ".__add__, parts[1:])]
-            split.append(chunks)
+            split.append(_CUT.split(text) if _SPACE_RUN.search(text) else text.split(" "))
+        # The space belongs to the chunk that follows it, so only the first has none.
+        first = self._encode([chunks.pop(0) for chunks in split])
+        for chunks in split:
             waiting.update(chunks)
-            size += len(chunks)
-            if size > REMEMBERED // 2:
-                out += self._finish(split, waiting)
-                split, waiting, size = [], set(), 0
-        return out + self._finish(split, waiting)
-
-    def _finish(self, split: list[list[str]], chunks: set[str]) -> list[bytes]:
-        self._learn(chunks)
-        known = self.known
-        return [b"".join([known[c] for c in chunks]) for chunks in split]
+        self._learn(waiting)
+        out = [ids + b"".join(map(self.recent.__getitem__, chunks)) for ids, chunks in zip(first, split)]
+        for chunk in [c for c in waiting if len(c) > LONGEST]:
+            del self.recent[chunk]
+        return out
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def open_encoder(path: str) -> ChunkEncoder:
     return ChunkEncoder(path)
