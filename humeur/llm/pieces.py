@@ -35,14 +35,30 @@ from pyspark.sql import functions as F
 from humeur.session import table
 
 MARK = "▁"
-#: Words remembered per worker process; beyond that it starts afresh.
-REMEMBERED = 400_000
+#: Words remembered per worker process; as many again are kept from before.
+REMEMBERED = 200_000
+#: Longer words are segmented one by one, and words of one length in groups of at most this many.
+LONGEST, GROUP = 40, 4_096
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 #: What a character outside the vocabulary costs beyond the worst piece.
 UNKNOWN = 10.0
 
 Found = tuple[float, tuple[int, ...]]
 
 
+def _codes(words: list[str], size: int) -> np.ndarray:
+    """Characters of words of one length as numbers, a row per position."""
+    return np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(-1, size).T.astype(np.uint64) + np.uint64(1)
+
+
+def _hash_all(codes: np.ndarray) -> np.ndarray:
+    """Hash of whole words, as ``best_two_of_each`` builds it up from their parts."""
+    out = codes[0]
+    for row in codes[1:]:
+        out = out * _BASE + row
+    return out
+
+
 class PieceLattice:
     """``pieces`` maps each piece to (id, score); ``spell`` holds the ids of the 256 bytes, if any."""
 
@@ -56,6 +72,14 @@ class PieceLattice:
         self.texts = {i: p.replace(MARK, " ").encode() for p, (i, _) in pieces.items()}
         self.texts |= {i: bytes([b]) for b, i in enumerate(spell or ())}
         self.known: dict[str, tuple[bytes, float, float]] = {}
+        self.older: dict[str, tuple[bytes, float, float]] = {}
+        by_width: dict[int, list[tuple[np.uint64, int, float]]] = {}
+        for piece, (number, score) in pieces.items():
+            code = _codes([piece], len(piece))
+            by_width.setdefault(len(piece), []).append((_hash_all(code)[0], number, score))
+        #: For each width, widest first: sorted hashes of the pieces, their ids and their scores.
+        self.tables = [(width, *(np.array(c, k) for c, k in zip(zip(*sorted(found)), (np.uint64, np.int32, float))))
+                       for width, found in sorted(by_width.items(), reverse=True)]
 
     def _forward(self, word: str) -> tuple[list[float], list[list[tuple[int, float, int]]]]:
         """Best score from the start to every position, and the pieces (start, score, id) that end there."""
@@ -107,6 +131,58 @@ class PieceLattice:
                     second = score + best[start]
         return (best[size], tuple(ids)), max(0.0, best[size] - second)
 
+    def best_two_of_each(self, words: list[str]) -> list[tuple[bytes, float, float] | None]:
+        """``best_two`` for many words of one length at once; None for words with unknown characters.
+
+        Positions run along the first axis of all arrays and words along the second.
+        """
+        size, count = len(words[0]), len(words)
+        codes = _codes(words, size)
+        hashes = {1: codes}
+        for width in range(2, size + 1):
+            hashes[width] = hashes[width - 1][:-1] * _BASE + codes[width - 1:]
+        scores, ids = {}, {}
+        for width, keys, numbers, values in self.tables:
+            if width <= size:
+                at = np.minimum(np.searchsorted(keys, hashes[width]), len(keys) - 1)
+                scores[width] = np.where(keys[at] == hashes[width], values[at], -np.inf)
+                ids[width] = numbers[at]
+        known = np.isfinite(scores[1]).all(axis=0) if 1 in scores else np.zeros(count, bool)
+
+        best = np.full((size + 1, count), -np.inf)
+        best[0] = 0
+        widths, last = np.zeros((size + 1, count), np.int64), np.zeros((size + 1, count), np.int32)
+        for end in range(1, size + 1):
+            for width in scores:
+                if width <= end:
+                    through = best[end - width] + scores[width][end - width]
+                    better = through > best[end]
+                    best[end][better], widths[end][better] = through[better], width
+                    last[end][better] = ids[width][end - width][better]
+        chosen = np.zeros((size + 1, count), bool)
+        chosen[size] = True
+        path = np.full((size, count), -1, np.int32)
+        for end in range(size, 0, -1):
+            who = np.flatnonzero(chosen[end] & known)
+            start = end - widths[end][who]
+            chosen[start, who] = True
+            path[start, who] = last[end][who]
+        behind, second = np.full((size + 1, count), -np.inf), np.full(count, -np.inf)
+        behind[size] = 0
+        for end in range(size, 0, -1):
+            for width in scores:
+                if width <= end:
+                    start = end - width
+                    through = scores[width][start] + behind[end]
+                    np.maximum(behind[start], through, out=behind[start])
+                    other = ~chosen[end] | (widths[end] != width)
+                    np.maximum(second, np.where(other, through + best[start], -np.inf), out=second)
+        loss = np.maximum(0.0, best[size] - np.where(known, second, 0)).tolist()
+        path = path.T
+        data, ends = path[path >= 0].astype("<i4").tobytes(), (4 * np.cumsum((path >= 0).sum(axis=1))).tolist()
+        return [(data[a:b], score, less) if fine else None
+                for a, b, score, less, fine in zip([0, *ends], ends, best[size].tolist(), loss, known.tolist())]
+
     def search(self, word: str, n: int) -> list[Found]:
         """The ``n`` best segmentations of one word, best first."""
         best, into = self._forward(word)
@@ -131,20 +207,46 @@ class PieceLattice:
     def _spelt(self, char: str) -> list[int]:
         return [self.spell[b] for b in char.encode("utf-8", "replace")] if self.spell else [self.unknown]
 
-    def _learn(self, word: str) -> tuple[bytes, float, float]:
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        (score, ids), loss = self.best_two(word)
-        self.known[word] = entry = (pack(f"<{len(ids)}i", *ids), score, loss)
-        return entry
+    def learn(self, words: set[str]) -> None:
+        """Remember the best segmentation and the loss of the second best for each of ``words``."""
+        if len(self.known) > REMEMBERED:
+            self.older, self.known = self.known, {}
+        new = words.difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        groups: dict[int, list[str]] = {}
+        for word in new - again:
+            groups.setdefault(len(word), []).append(word)
+        for size, group in groups.items():
+            for at in range(0, len(group), GROUP):
+                some = group[at:at + GROUP]
+                self.known.update(zip(some, self.best_two_of_each(some) if size <= LONGEST else [None] * len(some)))
+                for word in some:
+                    if self.known[word] is None:
+                        (score, ids), loss = self.best_two(word)
+                        self.known[word] = (pack(f"<{len(ids)}i", *ids), score, loss)
+
+    def units_of(self, text: str | None) -> list[str]:
+        return self.units.findall(MARK + text.replace(" ", MARK)) if text else []
+
+    def encode_all(self, texts: list[str | None], n: int = 1) -> list[list[tuple[float, bytes]]]:
+        """The ``n`` best segmentations of each text."""
+        units = [self.units_of(t) for t in texts]
+        words = set().union(*units)
+        self.learn(words)
+        out = [self._best(u, n) for u in units]
+        for word in [w for w in words if len(w) > LONGEST]:
+            del self.known[word]
+        return out
 
     def encode(self, text: str | None, n: int = 1) -> list[tuple[float, bytes]]:
         """Score and little-endian 32-bit ids of the ``n`` best segmentations of a text."""
-        if not text:
+        return self.encode_all([text], n)[0]
+
+    def _best(self, words: list[str], n: int) -> list[tuple[float, bytes]]:
+        if not words:
             return [(0.0, b"")]
-        words = self.units.findall(MARK + text.replace(" ", MARK))
-        known = self.known
-        entries = [known.get(w) or self._learn(w) for w in words]
+        entries = list(map(self.known.__getitem__, words))
         ids = [e[0] for e in entries]
         total = sum([e[1] for e in entries])
         ways: list[tuple[float, tuple]] = [(0.0, ())]
@@ -168,7 +270,7 @@ class PieceLattice:
         return joined.decode("utf-8", "replace")[1:]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def open_lattice(path: str) -> PieceLattice:
     """Read a model file.
 
@@ -195,7 +297,7 @@ def segment(docs: DataFrame, model: str, n: int) -> DataFrame:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
                 texts = part["text"].to_pylist()
-                best = [[{"score": s, "ids": i} for s, i in lattice.encode(t, n)] for t in texts]
+                best = [[{"score": s, "ids": i} for s, i in ways] for ways in lattice.encode_all(texts, n)]
                 back = [lattice.decode(b[0]["ids"]) == (t or "").replace(MARK, " ") for b, t in zip(best, texts)]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(best, found), pa.array(back)],
                                                  names=["doc_id", "best", "decodes"])
