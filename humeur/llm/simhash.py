@@ -177,7 +177,8 @@ def count_near(prints: DataFrame, queries: DataFrame) -> DataFrame:
               .repartitionByRange("block", "key", "hi", "lo").sortWithinPartitions("block", "key")
               .mapInArrow(hold, "block int, key long, rows binary"))
     asked = _with_keys(queries.distinct().withColumn("n", F.lit(1).cast("long")), close=True).drop("n")
-    return (asked.join(tables, ["block", "key"]).select("hi", "lo", near("hi", "lo", "block", "rows").alias("n"))
+    # The queries are expanded to many keys each, which Spark's size estimate does not see: never broadcast them.
+    return (asked.hint("merge").join(tables, ["block", "key"]).select("hi", "lo", near("hi", "lo", "block", "rows").alias("n"))
             .groupBy("hi", "lo").agg(F.sum("n").alias("n_near")))
 
 
