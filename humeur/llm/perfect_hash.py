@@ -30,7 +30,10 @@ def as_words(digests: pa.Array) -> np.ndarray:
 
 
 def _bit(digests: np.ndarray, level: int, size: int) -> np.ndarray:
-    return mix(digests[:, 1] + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64)) % np.uint64(size)
+    mixed = np.full(len(digests), level * 0x9E3779B97F4A7C15 % 2**64, np.uint64)
+    for word in digests.T:
+        mixed = mix(mixed + word)
+    return mixed % np.uint64(size)
 
 
 def build_levels(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -36,6 +36,10 @@ WIDTH = 4
 STEPS = 60
 LEAST_TEXTS = 5
 _WINDOW = 1 << 20
+_BLOCK = 200  # texts whose n-grams a training step works on at once
+
+#: Buckets and shares of the n-grams of some texts, how many belong to each text, and the texts' labels.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES)
@@ -63,42 +67,58 @@ def _texts(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
 
 
-def fit(ids: np.ndarray, shares: np.ndarray, sizes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Train embeddings and softmax; returns one weight per bucket and the bias.
+def learn(blocks: list[Block], scale: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Train embeddings, one softmax vector per class and the biases on (ids, shares, sizes, toxic) of some texts each.
 
-    ``ids`` and ``shares`` list the buckets of all texts and their part of the
-    text, ``sizes`` how many belong to each text.  Shares are scaled by the root
-    of the bucket's mean share, or the n-grams of common words would drown the
-    rest; buckets of fewer than ``LEAST_TEXTS`` texts would only be learnt by
-    heart and keep the weight 0.  A full gradient needs one gather and one sum,
-    as the embeddings' gradient is the outer product of each bucket's summed
-    error and the softmax weights.
+    Every step uses all texts, a block at a time.  The logits of two classes
+    differ by the text's vector times the difference of their softmax vectors,
+    and both classes err by the same amount, so a step needs one gather and one
+    sum over the n-grams: the gradient of the embeddings is the outer product of
+    each bucket's summed error and that difference.
     """
-    often = np.bincount(ids, minlength=BUCKETS) >= LEAST_TEXTS
-    mean = np.bincount(ids, shares, BUCKETS) / max(1, len(sizes))
-    scale = np.where(often, 1 / np.sqrt(np.maximum(mean, 1e-12)), 0)
-    used = often[ids]
-    owner = np.repeat(np.arange(len(sizes)), sizes)[used]
-    ids, shares = ids[used], shares[used]
-    parts = (shares * scale[ids]).astype(np.float32)
-    size = 3 / np.sqrt(max(1e-12, float(np.dot(parts, parts)) / max(1, len(sizes))))
-    parts *= np.float32(size)
-    sizes = np.bincount(owner, minlength=len(sizes))
-    ends = np.cumsum(sizes)
-    weight = np.where(toxic == 1, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (1 - toxic).sum()))
-    layers = [np.zeros((BUCKETS, WIDTH)), np.full(WIDTH, 0.5), np.zeros(1)]
+    numbers = np.random.default_rng(17)
+    softmax = numbers.normal(0, 1 / np.sqrt(2 * WIDTH), (WIDTH, 2))
+    layers = [numbers.normal(0, 0.01, (BUCKETS, WIDTH)), softmax, np.zeros(2)]
     pace = [np.zeros_like(x) for x in layers]
+    counts = np.array([sum((t == c).sum() for *_, t in blocks) for c in (0, 1)])
     for _ in range(STEPS):
-        sums = np.concatenate([[0.0], np.cumsum((layers[0] @ layers[1])[ids] * parts)])
-        logit = sums[ends] - sums[ends - sizes] + layers[2]
-        error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - toxic) * weight
-        blame = np.bincount(ids, np.repeat(error, sizes) * parts, BUCKETS)
-        for move, slope in zip(pace, (np.outer(blame, layers[1]), blame @ layers[0], error.sum())):
+        apart, bias = layers[1][:, 1] - layers[1][:, 0], layers[2][1] - layers[2][0]
+        value = layers[0] @ apart * scale
+        blame, total = np.zeros(BUCKETS), 0.0
+        for ids, shares, sizes, toxic in blocks:
+            sums = np.concatenate([[0.0], np.cumsum(value[ids] * shares)])
+            ends = np.cumsum(sizes)
+            logit = sums[ends] - sums[ends - sizes] + bias
+            error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - toxic) * 0.5 / np.maximum(counts, 1)[toxic]
+            blame += np.bincount(ids, np.repeat(error, sizes) * shares, BUCKETS)
+            total += error.sum()
+        blame *= scale
+        slope = blame @ layers[0]
+        for move, step in zip(pace, (np.outer(blame, apart), np.stack([-slope, slope], axis=1), np.array([-total, total]))):
             move *= 0.9
-            move += slope
+            move += step
         for layer, move in zip(layers, pace):
             layer -= 0.5 * move
-    return np.append(layers[0] @ layers[1] * scale * size, layers[2])
+    return layers[0], layers[1], layers[2]
+
+
+def fit(blocks: list[Block]) -> np.ndarray:
+    """One weight per bucket and the bias, folded from the trained layers.
+
+    Shares are scaled by the root of the bucket's mean share, or the n-grams of
+    common words would drown the rest; buckets of fewer than ``LEAST_TEXTS``
+    texts would only be learnt by heart and keep the weight 0.
+    """
+    texts = max(1, sum(len(sizes) for _, _, sizes, _ in blocks))
+    often, mean = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS)
+    for ids, shares, *_ in blocks:
+        often += np.bincount(ids, minlength=BUCKETS)
+        mean += np.bincount(ids, shares, BUCKETS) / texts
+    scale = np.where(often >= LEAST_TEXTS, 1 / np.sqrt(np.maximum(mean, 1e-12)), 0)
+    power = sum(float(np.square(shares * scale[ids]).sum()) for ids, shares, *_ in blocks) / texts
+    scale *= 3 / np.sqrt(max(1e-12, power))
+    embeddings, softmax, bias = learn(blocks, scale)
+    return np.append(embeddings @ (softmax[:, 1] - softmax[:, 0]) * scale, bias[1] - bias[0])
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,14 +134,11 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = [b for b in batches if b.num_rows]
-    if not held:
-        return
-    rows = pa.Table.from_batches(held).combine_chunks()
-    ids, shares = rows["ids"].chunk(0), rows["shares"].chunk(0)
-    weights = fit(ids.flatten().to_numpy(), shares.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()),
-                  rows["toxic"].to_numpy().astype(np.float64))
-    yield pa.RecordBatch.from_pydict({"weights": pa.array([weights.astype("<f4").tobytes()], pa.binary())})
+    blocks = [(b["ids"].flatten().to_numpy(), b["shares"].flatten().to_numpy(), b["ids"].value_lengths().to_numpy(),
+               b["toxic"].to_numpy())
+              for whole in batches for b in (whole.slice(at, _BLOCK) for at in range(0, len(whole), _BLOCK))]
+    if blocks:
+        yield pa.RecordBatch.from_pydict({"weights": pa.array([fit(blocks).astype("<f4").tobytes()], pa.binary())})
 
 
 def train(docs: DataFrame, labels: DataFrame) -> bytes | None:
@@ -174,5 +191,5 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose toxicity stays below one half."""
-    scored = score_documents(docs, labels)
-    return scored.where("toxicity < 0.5").select(docs.columns)
+    weights = train(docs, labels.where(~_held_out()))
+    return docs.where(score(F.col("text"), weights) < 0.5)

@@ -12,7 +12,6 @@ and is allowed; repeated rows are judged alike.
 
 from __future__ import annotations
 
-import json
 import re
 from dataclasses import dataclass
 
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from humeur.session import table
 
-MOST_RULES = 10_000
+RULES = "name string, pattern string, tokens array<string>, verdict string, is_host_rule boolean"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -67,35 +66,38 @@ def _tokens(address: Column) -> Column:
     return F.array_distinct(F.split(address, "[^A-Za-z0-9]+"))
 
 
-def rule_index(pages: DataFrame, rules: tuple[Rule, ...]) -> dict[str, list[dict]]:
-    """Rules by the token that the fewest URLs of ``pages`` hold."""
-    if len(rules) > MOST_RULES:
-        raise ValueError(f"{len(rules)} rules; at most {MOST_RULES} fit the plan")
-    literals = sorted({t for r in rules for t in r.tokens})
+def rule_table(spark: SparkSession, rules: tuple[Rule, ...] = HOST_RULES + WORD_RULES) -> DataFrame:
+    """Rules as a table; larger sets can be read from storage in the same form."""
+    return spark.createDataFrame([(r.name, r.pattern, list(r.tokens), r.verdict, r.is_host_rule) for r in rules], RULES)
+
+
+def rule_index(tokens: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each rule under the one of its tokens that the fewest addresses hold (``tokens``: a row per address and token)."""
+    literals = rules.select("name", "pattern", "verdict", "is_host_rule", F.explode(F.array_distinct("tokens")).alias("token"))
+    seen = tokens.join(literals.select("token").distinct(), "token").groupBy("token").agg(F.count("*").alias("n"))
+    rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "token")).alias("rarest")
+    return (literals.join(seen, "token", "left").groupBy("name", "pattern", "verdict", "is_host_rule").agg(rarest)
+            .select(F.col("rarest.token").alias("token"), "pattern", F.struct(
+                F.col("is_host_rule").cast("int").alias("first"), F.length("name").alias("size"), "name", "verdict").alias("rule")))
+
+
+def judge(pages: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+    """``pages`` with ``host``, ``path``, ``rule``, ``pattern`` and ``verdict``, by a table of any number of rules.
+
+    Each different address is judged once.  Its tokens are joined with the
+    rules, which Spark broadcasts while they are few.
+    """
+    rules = rules if rules is not None else rule_table(pages.sparkSession)
     address = F.concat(host_of(F.col("url")), path_of(F.col("url")))
-    seen = dict(pages.select(F.explode(F.array_intersect(_tokens(address), F.lit(literals))).alias("token"))
-                .groupBy("token").count().collect())
-    index: dict[str, list[dict]] = {}
-    for r in rules:
-        rarest = min(r.tokens, key=lambda t: (seen.get(t, 0), t))
-        index.setdefault(rarest, []).append({"first": int(r.is_host_rule), "size": len(r.name), "name": r.name,
-                                             "verdict": r.verdict, "pattern": r.pattern})
-    return index
-
-
-def judge(pages: DataFrame, rules: tuple[Rule, ...] = HOST_RULES + WORD_RULES) -> DataFrame:
-    """``pages`` with ``host``, ``path``, ``rule``, ``pattern`` and ``verdict``."""
-    index = F.from_json(F.lit(json.dumps(rule_index(pages, rules))), "map<string, array<struct<"
-                        "first: int, size: int, name: string, verdict: string, pattern: string>>>")
-    address = F.concat("host", "path")
-    fetched = F.flatten(F.filter(F.transform(_tokens(address), lambda t: F.try_element_at(index, t)),
-                                 lambda found: found.isNotNull()))
-    best = F.array_max(F.filter(fetched, lambda r: F.regexp_like(address, r["pattern"])))
+    asked = pages.select(address.alias("address")).where("address != ''").distinct()
+    tokens = asked.select("address", F.explode(_tokens(F.col("address"))).alias("token"))
+    best = (tokens.join(rule_index(tokens, rules), "token").where(F.regexp_like("address", F.col("pattern")))
+            .groupBy(F.col("address").alias("__address")).agg(F.max("rule").alias("__best")))
     return (pages.withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url")))
-            .withColumn("__best", best)
+            .join(best, address == F.col("__address"), "left")
             .withColumn("rule", F.when(F.col("__best.first") == 1, F.col("__best.name")))
             .withColumn("pattern", F.when(F.col("__best.first") == 0, F.col("__best.name")))
-            .withColumn("verdict", F.coalesce("__best.verdict", F.lit("allow"))).drop("__best"))
+            .withColumn("verdict", F.coalesce("__best.verdict", F.lit("allow"))).drop("__best", "__address"))
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
