@@ -69,8 +69,8 @@ class PieceLattice:
         self.starts = {p[:k]: None for p in self.pieces for k in range(1, len(p))} | self.pieces
         self.spell, self.unknown = spell, unknown
         self.worst = min((s for _, s in self.pieces.values()), default=0.0) - UNKNOWN
-        self.texts = {i: p.replace(MARK, " ").encode() for p, (i, _) in pieces.items()}
-        self.texts |= {i: bytes([b]) for b, i in enumerate(spell or ())}
+        texts = {i: p.replace(MARK, " ").encode() for p, (i, _) in pieces.items()} | {i: bytes([b]) for b, i in enumerate(spell or ())}
+        self.texts = [texts.get(i, b" \xe2\x81\x87 ") for i in range(max([*texts, unknown]) + 1)]
         self.known: dict[str, tuple[bytes, float, float]] = {}
         self.older: dict[str, tuple[bytes, float, float]] = {}
         by_width: dict[int, list[tuple[np.uint64, int, float]]] = {}
@@ -131,8 +131,8 @@ class PieceLattice:
                     second = score + best[start]
         return (best[size], tuple(ids)), max(0.0, best[size] - second)
 
-    def best_two_of_each(self, words: list[str]) -> list[tuple[bytes, float, float] | None]:
-        """``best_two`` for many words of one length at once; None for words with unknown characters.
+    def best_two_of_each(self, words: list[str]) -> list[tuple[bytes, float, float]]:
+        """``best_two`` for many words of one length at once.
 
         Positions run along the first axis of all arrays and words along the second.
         """
@@ -145,9 +145,11 @@ class PieceLattice:
         for width, keys, numbers, values in self.tables:
             if width <= size:
                 at = np.minimum(np.searchsorted(keys, hashes[width]), len(keys) - 1)
-                scores[width] = np.where(keys[at] == hashes[width], values[at], -np.inf)
-                ids[width] = numbers[at]
-        known = np.isfinite(scores[1]).all(axis=0) if 1 in scores else np.zeros(count, bool)
+                hit = keys[at] == hashes[width]
+                scores[width] = np.where(hit, values[at], self.worst if width == 1 else -np.inf)
+                ids[width] = np.where(hit, numbers[at], -1)
+        if 1 not in scores:
+            scores[1], ids[1] = np.full((size, count), self.worst), np.full((size, count), -1)
 
         best = np.full((size + 1, count), -np.inf)
         best[0] = 0
@@ -161,9 +163,9 @@ class PieceLattice:
                     last[end][better] = ids[width][end - width][better]
         chosen = np.zeros((size + 1, count), bool)
         chosen[size] = True
-        path = np.full((size, count), -1, np.int32)
+        path = np.full((size, count), -2, np.int32)  # -1 stands for an unknown character
         for end in range(size, 0, -1):
-            who = np.flatnonzero(chosen[end] & known)
+            who = np.flatnonzero(chosen[end])
             start = end - widths[end][who]
             chosen[start, who] = True
             path[start, who] = last[end][who]
@@ -177,11 +179,15 @@ class PieceLattice:
                     np.maximum(behind[start], through, out=behind[start])
                     other = ~chosen[end] | (widths[end] != width)
                     np.maximum(second, np.where(other, through + best[start], -np.inf), out=second)
-        loss = np.maximum(0.0, best[size] - np.where(known, second, 0)).tolist()
+        loss = np.maximum(0.0, best[size] - second).tolist()
         path = path.T
-        data, ends = path[path >= 0].astype("<i4").tobytes(), (4 * np.cumsum((path >= 0).sum(axis=1))).tolist()
-        return [(data[a:b], score, less) if fine else None
-                for a, b, score, less, fine in zip([0, *ends], ends, best[size].tolist(), loss, known.tolist())]
+        data, ends = path[path > -2].astype("<i4").tobytes(), (4 * np.cumsum((path > -2).sum(axis=1))).tolist()
+        out = [(data[a:b], score, less) for a, b, score, less in zip([0, *ends], ends, best[size].tolist(), loss)]
+        for i in np.flatnonzero((path == -1).any(axis=1)):
+            spelt = [n for char, piece in zip(words[i], path[i].tolist()) if piece > -2
+                     for n in ([piece] if piece >= 0 else self._spelt(char))]
+            out[i] = (pack(f"<{len(spelt)}i", *spelt), *out[i][1:])
+        return out
 
     def search(self, word: str, n: int) -> list[Found]:
         """The ``n`` best segmentations of one word, best first."""
@@ -220,11 +226,12 @@ class PieceLattice:
         for size, group in groups.items():
             for at in range(0, len(group), GROUP):
                 some = group[at:at + GROUP]
-                self.known.update(zip(some, self.best_two_of_each(some) if size <= LONGEST else [None] * len(some)))
+                if size <= LONGEST:
+                    self.known.update(zip(some, self.best_two_of_each(some)))
+                    continue
                 for word in some:
-                    if self.known[word] is None:
-                        (score, ids), loss = self.best_two(word)
-                        self.known[word] = (pack(f"<{len(ids)}i", *ids), score, loss)
+                    (score, ids), loss = self.best_two(word)
+                    self.known[word] = (pack(f"<{len(ids)}i", *ids), score, loss)
 
     def units_of(self, text: str | None) -> list[str]:
         return self.units.findall(MARK + text.replace(" ", MARK)) if text else []
@@ -265,8 +272,7 @@ class PieceLattice:
         return out
 
     def decode(self, ids: bytes) -> str:
-        texts = self.texts
-        joined = b"".join([texts.get(i, b" \xe2\x81\x87 ") for i in np.frombuffer(ids, "<i4").tolist()])
+        joined = b"".join(map(self.texts.__getitem__, np.frombuffer(ids, "<i4").tolist()))
         return joined.decode("utf-8", "replace")[1:]
 
 
