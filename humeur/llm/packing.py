@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from humeur.llm.shared import write_table
+from humeur.llm.shared import for_task, write_table
 from humeur.llm.tokens import open_encoder
 from humeur.session import table
 
@@ -44,17 +44,17 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> D
     schema = "doc_id long, piece int, start long, length long, ids binary"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = open_encoder(tokenizer)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                rows = [(doc_id, k, start, n, ids[4 * start:4 * (start + n)])
-                        for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist()))
-                        for ids in [ids + bytes(4)]
-                        for k, (start, n) in enumerate(cut(len(ids) // 4, length))]
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
-                                                 names=["doc_id", "piece", "start", "length", "ids"])
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+        with for_task(open_encoder(tokenizer)) as encoder:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 500):
+                    part = batch.slice(at, 500)
+                    rows = [(doc_id, k, start, n, ids[4 * start:4 * (start + n)])
+                            for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist()))
+                            for ids in [ids + bytes(4)]
+                            for k, (start, n) in enumerate(cut(len(ids) // 4, length))]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
+                                                     names=["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, schema)
 

@@ -32,11 +32,12 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from humeur.llm.shared import for_task
 from humeur.session import table
 
 MARK = "▁"
-#: Words remembered per worker process; as many again are kept from before.
-REMEMBERED = 200_000
+#: Words remembered within a task; as many again are kept from before.
+REMEMBERED = 100_000
 #: Longer words are segmented one by one, and words of one length in groups of at most this many.
 LONGEST, GROUP = 40, 4_096
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -81,6 +82,10 @@ class PieceLattice:
         self.tables = [(width, *(np.array(c, k) for c, k in zip(zip(*sorted(found)), (np.uint64, np.int32, float))))
                        for width, found in sorted(by_width.items(), reverse=True)]
 
+    def forget(self) -> None:
+        """Drop all remembered words, so that a waiting worker process holds little memory."""
+        self.known, self.older = {}, {}
+
     def _forward(self, word: str) -> tuple[list[float], list[list[tuple[int, float, int]]]]:
         """Best score from the start to every position, and the pieces (start, score, id) that end there."""
         size, starts = len(word), self.starts
@@ -297,16 +302,16 @@ def open_lattice(path: str) -> PieceLattice:
 def segment(docs: DataFrame, model: str, n: int) -> DataFrame:
     """The ``n`` best segmentations of each row of ``docs`` (doc_id, text), best first."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = open_lattice(model)
         found = pa.list_(pa.struct([("score", pa.float64()), ("ids", pa.binary())]))
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                texts = part["text"].to_pylist()
-                best = [[{"score": s, "ids": i} for s, i in ways] for ways in lattice.encode_all(texts, n)]
-                back = [lattice.decode(b[0]["ids"]) == (t or "").replace(MARK, " ") for b, t in zip(best, texts)]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(best, found), pa.array(back)],
-                                                 names=["doc_id", "best", "decodes"])
+        with for_task(open_lattice(model)) as lattice:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 200):
+                    part = batch.slice(at, 200)
+                    texts = part["text"].to_pylist()
+                    best = [[{"score": s, "ids": i} for s, i in ways] for ways in lattice.encode_all(texts, n)]
+                    back = [lattice.decode(b[0]["ids"]) == (t or "").replace(MARK, " ") for b, t in zip(best, texts)]
+                    yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(best, found), pa.array(back)],
+                                                     names=["doc_id", "best", "decodes"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         encode, "doc_id long, best array<struct<score: double, ids: binary>>, decodes boolean")

@@ -10,14 +10,22 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Protocol
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from humeur.session import run_folder
 
 
+class Forgetful(Protocol):
+    def forget(self) -> None: ...
+
+
 def array_folder(spark: SparkSession, job: str) -> str:
     """A new folder for arrays, as a plain path that every task can open."""
     uri = urlparse(run_folder(spark, job))
@@ -39,6 +47,16 @@ def open_array(folder: str, name: str) -> np.ndarray:
     return np.load(f"{folder}/{name}.npy", mmap_mode="r")
 
 
+@contextmanager
+def for_task(helper: Forgetful) -> Iterator[Forgetful]:
+    """Use ``helper`` for one task and free what it remembers, as Spark keeps its Python workers waiting for more."""
+    try:
+        yield helper
+    finally:
+        helper.forget()
+        pa.default_memory_pool().release_unused()
+
+
 def write_table(df: DataFrame, job: str) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back.
 

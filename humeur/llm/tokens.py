@@ -20,8 +20,8 @@ import numpy as np
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 from tokenizers import Tokenizer
 
-#: Chunks remembered per worker process; as many again are kept from before.
-REMEMBERED = 250_000
+#: Chunks remembered within a task; as many again are kept from before.
+REMEMBERED = 100_000
 #: Longer chunks (in characters) are rarely repeated and never remembered.
 LONGEST = 60
 _JOINED = 200
@@ -39,6 +39,10 @@ class ChunkEncoder:
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Drop all remembered chunks, so that a waiting worker process holds little memory."""
+        self.recent, self.older = {}, {}
+
     def _encode(self, chunks: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in found]
