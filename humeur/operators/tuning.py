@@ -39,11 +39,11 @@ SETTINGS = (Setting("plain"), Setting("light_penalty", l2=1e-3), Setting("strong
             Setting("few_rounds", rounds=10), Setting("small_steps", learning_rate=0.01, rounds=20))
 
 
-def folded(rows: DataFrame, folds: int, seed: int = 7, num_words: int = NUM_WORDS) -> DataFrame:
-    """Rows as (label, fold, ids): the fold follows from a seeded hash of the id, each known word counts once."""
+def folded(rows: DataFrame, folds: int, key: str = "tweet_id", seed: int = 7, num_words: int = NUM_WORDS) -> DataFrame:
+    """Rows as (tweet_id, label, fold, ids): the fold follows from a seeded hash of ``key``, each known word counts once."""
     return rows.select(
-        F.col("label").cast("int").alias("label"),
-        F.pmod(F.xxhash64(F.lit(seed), "tweet_id"), F.lit(folds)).cast("int").alias("fold"),
+        "tweet_id", F.col("label").cast("int").alias("label"),
+        F.pmod(F.xxhash64(F.lit(seed), key), F.lit(folds)).cast("int").alias("fold"),
         F.array_distinct(F.filter("ids", lambda i: (i > 0) & (i < num_words))).alias("ids"))
 
 
@@ -121,3 +121,16 @@ def cross_validate(rows: DataFrame, settings: Sequence[Setting] = SETTINGS, fold
     finally:
         bags.unpersist()
     return Tuned(scores, chosen, BagModel(final[:-1].tolist(), float(final[-1]), num_words))
+
+
+def unseen_scores(rows: DataFrame, key: str, setting: Setting, folds: int = 5, num_words: int = NUM_WORDS) -> DataFrame:
+    """(tweet_id, label, prediction): each row scored by a model that saw no row with the same ``key``."""
+    shared_root(rows.sparkSession)
+    bags = folded(rows, folds, key, num_words=num_words).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        weights = fit_together(bags, [(setting, fold) for fold in range(folds)], num_words)
+    finally:
+        bags.unpersist()
+    models = [BagModel(w[:-1].tolist(), float(w[-1]), num_words) for w in weights.T]
+    scores = [F.when(F.col("fold") == fold, model.score_ids(F.col("ids"))) for fold, model in enumerate(models)]
+    return bags.select("tweet_id", "label", F.coalesce(*scores).alias("prediction"))

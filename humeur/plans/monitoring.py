@@ -1,7 +1,9 @@
-"""Jobs that watch the live flow: which posts spread, and how late posts arrive."""
+"""Jobs that watch the live flow: which posts and accounts spread, why the mood shifts, and how late posts arrive."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from humeur.functions.status import posted_at
 from humeur.operators.ranking import consecutive_ids
 from humeur.plans.ingest import kept_posts, status_lines
 from humeur.plans.scoring import deployed_model, distinct_records, topic_records
-from humeur.session import run_folder, written
+from humeur.session import run_folder, table, written
 
 
 def utc_instant(wall: Column) -> Column:
@@ -73,3 +75,88 @@ def score_latency_by_hour(spark: SparkSession, root: str) -> DataFrame:
     delay = (arrived - posted).cast("interval second").cast("decimal(20,6)")
     return delays_by_hour(records.where(posted.isNotNull()).select(
         utc_instant(F.date_trunc("hour", arrived).cast("timestamp_ntz")).alias("hour"), delay.alias("seconds")))
+
+
+def weekly_word_effects(records: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per week and word id, how much the id added to the mean raw score, then and in the week before.
+
+    ``records`` hold ``week`` and the padded ``ids``.  The padding of a text is
+    counted as one entry, and each record adds one entry under id -1, so a
+    single sum per week and id gives both the occurrences and the records.
+    """
+    pair = lambda word, n: F.struct(word.cast("int").alias("word_id"), n.cast("bigint").alias("n"))
+    words = F.filter("ids", lambda i: i > 0)
+    entries = F.concat(F.transform(words, lambda i: pair(i, F.lit(1))),
+                       F.array(pair(F.lit(0), F.size("ids") - F.size(words)), pair(F.lit(-1), F.lit(1))))
+    sums = written(records.select("week", F.inline(entries)).where("n > 0").groupBy("week", "word_id").agg(F.sum("n").alias("n")),
+                   run_folder(records.sparkSession, "weekly-words"))
+    sizes = sums.where("word_id = -1").select("week", F.col("n").alias("records"))
+    effect = F.coalesce("weight", F.lit(0.0)) * F.col("n") / F.col("records")
+    found = (sums.where("word_id >= 0").join(sizes, "week").join(weights.select("word_id", "weight"), "word_id", "left")
+             .select("week", "word_id", effect.alias("effect")))
+    nothing = F.lit(0.0)
+    both = found.withColumn("effect_before", nothing).unionByName(found.select(
+        F.date_add("week", 7).alias("week"), "word_id", nothing.alias("effect"), F.col("effect").alias("effect_before")))
+    follows = sizes.select("week").join(sizes.select(F.date_add("week", 7).alias("week")), "week")
+    return (both.join(follows, "week").groupBy("week", "word_id")
+            .agg(F.sum("effect").alias("effect"), F.sum("effect_before").alias("effect_before"))
+            .withColumn("change", F.col("effect") - F.col("effect_before")))
+
+
+def explain_sentiment_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Which words moved the mean raw score of the arriving posts from one week to the next."""
+    records = E.decoded_records(distinct_records(topic_records(spark, root))).where("accepted")
+    week = F.date_trunc("week", posted_at(F.col("created_at"))).cast("date")
+    ids = deployed_model(spark, root).ids(F.col("text"))
+    found = weekly_word_effects(records.select(week.alias("week"), ids.alias("ids")).where("week IS NOT NULL"),
+                                table(spark, root, "model_weights"))
+    words = table(spark, root, "word_index").select("word_id", "word")
+    return found.join(words, "word_id", "left").select("week", "word_id", "word", "effect", "effect_before", "change")
+
+
+def influence(reposts: DataFrame, damping: float = 0.85, precision: float = 1e-9, most_steps: int = 200) -> DataFrame:
+    """Rank accounts by who shares them: those shared by much-shared accounts rank highest.
+
+    ``reposts`` hold a row per repost with ``user_id`` and ``author_id``.  Each
+    account passes on ``damping`` of its rank to those it reposts, in proportion;
+    accounts that repost nobody pass theirs on to all.  As everybody gets the
+    same share of that, the ranks are in proportion to a sum over chains of
+    reposts, which ends after as many steps as the longest chain unless accounts
+    repost each other in circles.  The ranks sum to one.
+    """
+    spark = reposts.sparkSession
+    folder = run_folder(spark, "influence")
+    links = written(reposts.where("user_id != author_id").groupBy("user_id", "author_id").agg(F.count(F.lit(1)).alias("n")),
+                    f"{folder}/links")
+    given = links.groupBy("user_id").agg(F.sum("n").alias("given"))
+    shares = written(links.join(given, "user_id").select("user_id", "author_id", (damping * F.col("n") / F.col("given")).alias("share")),
+                     f"{folder}/shares")
+    accounts = links.select("user_id").union(links.select("author_id")).distinct()
+    step = written(accounts.withColumn("part", F.lit(1.0)), f"{folder}/step-0")
+    parts, size = [step], step.count()
+    for k in range(1, most_steps):
+        step = written(shares.join(step, "user_id").groupBy(F.col("author_id").alias("user_id"))
+                       .agg(F.sum(F.col("share") * F.col("part")).alias("part")), f"{folder}/step-{k}")
+        left = step.agg(F.sum("part")).first()[0] or 0.0
+        if left <= precision * size:
+            break
+        parts.append(step)
+        if len(parts) == 20:  # keep the plan short on long chains
+            parts = [written(_added(parts), f"{folder}/sum-{k}")]
+    total = written(_added(parts), f"{folder}/sum")
+    whole = total.agg(F.sum("part")).first()[0]
+    received = links.groupBy(F.col("author_id").alias("user_id")).agg(F.sum("n").alias("n"))
+    return total.join(received, "user_id", "left").select(
+        "user_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_reposted"), (F.col("part") / F.lit(whole)).alias("influence"))
+
+
+def _added(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts).groupBy("user_id").agg(F.sum("part").alias("part"))
+
+
+def rank_influential_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Which accounts drive the conversation among the posts that ingest keeps."""
+    fields = ["id", "user.id AS user_id", "retweeted_status.id AS original_id", "retweeted_status.user.id AS author_id"]
+    reposts = kept_posts(status_lines(spark, root), extra=fields).where("original_id IS NOT NULL")
+    once = reposts.groupBy("id").agg(F.min_by(F.struct("user_id", "author_id"), "line_no").alias("first")).select("first.*")
+    return influence(once.where("user_id IS NOT NULL AND author_id IS NOT NULL"))

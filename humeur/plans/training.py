@@ -23,7 +23,7 @@ from humeur.operators import training as TR
 from humeur.operators.network import SequenceNetwork, train_network
 from humeur.operators import vocabulary as V
 from humeur.operators.artefacts import load_vocabulary, save_vocabulary
-from humeur.operators.tuning import SETTINGS, Setting, cross_validate
+from humeur.operators.tuning import SETTINGS, Setting, cross_validate, unseen_scores
 from humeur.plans.corpus import corpus, stop_words
 from humeur.session import run_folder, written
 
@@ -176,6 +176,25 @@ def tune_classifier(spark: SparkSession, root: str, settings: Sequence[Setting]
                                                "chosen boolean, valid_accuracy double"), f"{folder}/settings")
 
 
+def find_wrong_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Score every accepted row by a model that saw neither it nor a copy, and mark labels that are probably wrong.
+
+    A label is suspect when the other one is more likely, and at least as likely
+    as it usually is on rows that carry it.  Suspect rows are also written, with
+    their texts, to a ``review`` table under the run folder.
+    """
+    folder = run_folder(spark, "labels")
+    cleaned = written(cleaned_corpus(spark, root), f"{folder}/cleaned")
+    rows = encode_padded(spark, cleaned, V.capped_vocabulary(cleaned).checkpoint(eager=True))
+    scored = written(unseen_scores(rows, "text", Setting("light_penalty", l2=1e-3)), f"{folder}/scored")
+    other = F.when(F.col("label") == 1, 1 - F.col("prediction")).otherwise(F.col("prediction"))
+    usual = {r["label"]: r["p"] for r in scored.groupBy("label").agg(F.avg(1 - other).alias("p")).collect()}
+    least = F.when(F.col("label") == 1, F.lit(usual.get(0))).otherwise(F.lit(usual.get(1)))
+    found = scored.withColumn("suspect", F.coalesce((other > 0.5) & (other >= least), F.lit(False)))
+    found.where("suspect").join(corpus(spark, root).select("tweet_id", "text"), "tweet_id").write.parquet(f"{folder}/review")
+    return found
+
+
 def train_sequence_network(spark: SparkSession, root: str, rounds: int = ROUNDS) -> DataFrame:
     """Train a neural classifier on the id sequences, save it, and score the 'valid' rows with the saved network.
 

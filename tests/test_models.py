@@ -91,3 +91,26 @@ def test_tuned_accuracy(spark, sf_mid):
     rows = plans.tune_classifier(spark, sf_mid).collect()
     assert [r.valid_accuracy >= 0.62 for r in rows if r.chosen] == [True]
     assert all(r.valid_accuracy is None for r in rows if not r.chosen)
+
+
+def test_wrong_labels_are_found_without_looking_at_them(spark, sf_mid):
+    found = plans.find_wrong_labels(spark, sf_mid)
+    rows = found.collect()
+    means = {y: np.mean([r.prediction if y else 1 - r.prediction for r in rows if r.label == y]) for y in (0, 1)}
+    for r in rows:
+        other = 1 - r.prediction if r.label else r.prediction
+        assert r.suspect == (other > 0.5 and other >= means[1 - r.label] - 1e-12)
+    assert np.mean([(r.prediction > 0.5) == (r.label == 1) for r in rows]) >= 0.62
+    cleaned = {r.tweet_id: r.text for r in plans.cleaned_corpus(spark, sf_mid).collect()}
+    by_text = {}
+    assert all(by_text.setdefault(cleaned[r.tweet_id], r.prediction) == r.prediction for r in rows)
+
+
+def test_scores_do_not_depend_on_a_rows_own_label(sequences):
+    setting = tuning.Setting("a", rounds=3)
+    keyed = sequences.withColumn("text", F.col("ids").cast("string"))
+    turned = keyed.withColumn("label", F.when(F.col("text") == keyed.first().text, 1 - F.col("label")).otherwise(F.col("label")))
+    one, other = ({r.tweet_id: r.prediction for r in tuning.unseen_scores(rows, "text", setting, 3, WORDS).collect()}
+                  for rows in (keyed, turned))
+    changed = [r.tweet_id for r in turned.where(F.col("text") == keyed.first().text).collect()]
+    assert [one[i] for i in changed] == pytest.approx([other[i] for i in changed], abs=1e-12) and one != other
