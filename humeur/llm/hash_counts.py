@@ -22,7 +22,7 @@ from humeur.llm.shared import array_folder, open_array, save_array, shuffle_part
 from humeur.llm.words import small_batches
 
 #: Numbers held by a task before it sends its blocks.
-_FLUSH = 2_000_000
+_FLUSH = 1_000_000
 
 
 def sum_by_key(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:

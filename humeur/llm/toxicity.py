@@ -138,7 +138,10 @@ def _fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                b["toxic"].to_numpy())
               for whole in batches for b in (whole.slice(at, _BLOCK) for at in range(0, len(whole), _BLOCK))]
     if blocks:
-        yield pa.RecordBatch.from_pydict({"weights": pa.array([fit(blocks).astype("<f4").tobytes()], pa.binary())})
+        weights = fit(blocks).astype("<f4").tobytes()
+        blocks.clear()
+        pa.default_memory_pool().release_unused()
+        yield pa.RecordBatch.from_pydict({"weights": pa.array([weights], pa.binary())})
 
 
 def train(docs: DataFrame, labels: DataFrame) -> bytes | None:

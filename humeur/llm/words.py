@@ -65,10 +65,15 @@ def small_parts(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``text`` is small, so that working arrays stay small too."""
+    """The same rows in batches whose ``text`` is small, so that working arrays stay small too.
+
+    At the end Arrow gives back what it keeps for reuse, as Spark's Python workers outlive their tasks.
+    """
     for batch in batches:
         for at, rows in small_parts(batch["text"]):
             yield batch.slice(at, rows)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
