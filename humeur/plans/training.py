@@ -48,17 +48,25 @@ def stratified_split(spark: SparkSession, root: str) -> DataFrame:
         .select("tweet_id", "label", "split")
 
 
-def cleaned_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """Rows fit for training with their cleaned, stemmed text."""
+def cleaned_corpus(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Rows fit for training with their cleaned, stemmed text, stored under ``folder`` (by default a new one).
+
+    Later passes read the stored texts instead of cleaning them again.  Entity
+    decoding and stemming run in Python workers; with the visible texts stored
+    between them, a task needs one worker at a time, not one for each.
+    """
+    folder = folder or run_folder(spark, "corpus")
     stops = stop_words(spark, root)
     rows = TR.accepted(corpus(spark, root))
-    return rows.select("tweet_id", "label", T.clean_for_training(F.col("text"), stops).alias("text"))
+    visible = written(rows.select("tweet_id", "label", T.strip_html(F.col("text")).alias("text")), f"{folder}/visible")
+    return written(visible.select("tweet_id", "label", T.clean_visible_text(F.col("text"), stops).alias("text")),
+                   f"{folder}/cleaned")
 
 
-def encode_padded(spark: SparkSession, texts: DataFrame, vocab: DataFrame) -> DataFrame:
+def encode_padded(texts: DataFrame, vocab: DataFrame) -> DataFrame:
     """Add ``ids``: the text's known token ids under ``vocab``, padded to the fixed length."""
     lookup = V.vocabulary_map(vocab)
-    raw = V.texts_to_sequences(spark, F.coalesce(F.col("text"), F.lit("")), lookup)
+    raw = V.texts_to_sequences(F.coalesce(F.col("text"), F.lit("")), lookup)
     return texts.withColumn("ids", V.pad_sequence(raw, V.MAXLEN))
 
 
@@ -66,7 +74,7 @@ def training_sequences(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
     """(capped vocabulary fitted on the cleaned corpus, padded sequences of every row)."""
     cleaned = cleaned_corpus(spark, root)
     vocab = V.capped_vocabulary(cleaned).checkpoint(eager=True)
-    return vocab, encode_padded(spark, cleaned, vocab).select("tweet_id", "label", "ids")
+    return vocab, encode_padded(cleaned, vocab).select("tweet_id", "label", "ids")
 
 
 def prepare_training_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -184,8 +192,8 @@ def find_wrong_labels(spark: SparkSession, root: str) -> DataFrame:
     their texts, to a ``review`` table under the run folder.
     """
     folder = run_folder(spark, "labels")
-    cleaned = written(cleaned_corpus(spark, root), f"{folder}/cleaned")
-    rows = encode_padded(spark, cleaned, V.capped_vocabulary(cleaned).checkpoint(eager=True))
+    cleaned = cleaned_corpus(spark, root, folder)
+    rows = encode_padded(cleaned, V.capped_vocabulary(cleaned).checkpoint(eager=True))
     scored = written(unseen_scores(rows, "text", Setting("light_penalty", l2=1e-3)), f"{folder}/scored")
     other = F.when(F.col("label") == 1, 1 - F.col("prediction")).otherwise(F.col("prediction"))
     usual = {r["label"]: r["p"] for r in scored.groupBy("label").agg(F.avg(1 - other).alias("p")).collect()}
@@ -228,7 +236,7 @@ class TrainedScorer:
         self.vocab = V.vocabulary_map(load_vocabulary(spark, vocabulary_path))
         self.model = TR.BagModel.load(spark, model_path)
         self.stops = stops
-        self._encode = V.encoder(spark, self.vocab)
+        self._encode = V.encoder(self.vocab)
 
     def ids(self, text):
         """Padded ids of the cleaned text under the saved vocabulary."""
