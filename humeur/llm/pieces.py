@@ -21,6 +21,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
@@ -37,8 +38,10 @@ from humeur.session import table
 
 MARK = "▁"
 #: Words remembered within a task; as many again are kept from before.
-REMEMBERED = 100_000
-#: Longer words are segmented one by one, and words of one length in groups of at most this many.
+REMEMBERED = 200_000
+#: Words whose further segmentations are remembered within a task.
+SEARCHED = 20_000
+#: Longer words are segmented one by one, and the others in groups of at most this many.
 LONGEST, GROUP = 40, 4_096
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: What a character outside the vocabulary costs beyond the worst piece.
@@ -48,25 +51,37 @@ Found = tuple[float, tuple[int, ...]]
 
 
 def _codes(words: list[str], size: int) -> np.ndarray:
-    """Characters of words of one length as numbers, a row per position."""
-    return np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(-1, size).T.astype(np.uint64) + np.uint64(1)
+    """Characters of words of at most ``size`` as numbers, a row per position."""
+    return np.array(words, f"<U{size}").view("<u4").reshape(-1, size).T.astype(np.uint64) + np.uint64(1)
 
 
 def _hash_all(codes: np.ndarray) -> np.ndarray:
-    """Hash of whole words, as ``best_two_of_each`` builds it up from their parts."""
+    """Hash of whole words, as ``_edges`` builds it up from their parts."""
     out = codes[0]
     for row in codes[1:]:
         out = out * _BASE + row
     return out
 
 
+def _smallest(values: tuple[float, ...], n: int) -> list[int]:
+    """Places of the ``n`` smallest values in rising order, the first ones among equals."""
+    if n < 1:
+        return []
+    if len(values) > n:
+        every = np.array(values)
+        places = np.flatnonzero(every <= np.partition(every, n - 1)[n - 1]).tolist()
+    else:
+        places = range(len(values))
+    return sorted(places, key=values.__getitem__)[:n]
+
+
 class PieceLattice:
     """``pieces`` maps each piece to (id, score); ``spell`` holds the ids of the 256 bytes, if any."""
 
     def __init__(self, pieces: dict[str, tuple[int, float]], spell: list[int] | None = None, unknown: int = 0) -> None:
         self.pieces = pieces
         crossing = any(MARK in p.lstrip(MARK) for p in pieces)
-        self.units = re.compile(".+" if crossing else f"{MARK}+[^{MARK}]*", re.S)
+        self.units = None if crossing else re.compile(f"{MARK}({MARK}*[^{MARK}]*)")
         self.starts = {p[:k]: None for p in self.pieces for k in range(1, len(p))} | self.pieces
         self.spell, self.unknown = spell, unknown
         self.worst = min((s for _, s in self.pieces.values()), default=0.0) - UNKNOWN
@@ -74,17 +89,22 @@ class PieceLattice:
         self.texts = [texts.get(i, b" \xe2\x81\x87 ") for i in range(max([*texts, unknown]) + 1)]
         self.known: dict[str, tuple[bytes, float, float]] = {}
         self.older: dict[str, tuple[bytes, float, float]] = {}
+        self.searched: dict[str, list[Found]] = {}
         by_width: dict[int, list[tuple[np.uint64, int, float]]] = {}
         for piece, (number, score) in pieces.items():
             code = _codes([piece], len(piece))
             by_width.setdefault(len(piece), []).append((_hash_all(code)[0], number, score))
-        #: For each width, widest first: sorted hashes of the pieces, their ids and their scores.
-        self.tables = [(width, *(np.array(c, k) for c, k in zip(zip(*sorted(found)), (np.uint64, np.int32, float))))
-                       for width, found in sorted(by_width.items(), reverse=True)]
+        #: For each width, widest first: sorted hashes of the pieces, their ids and scores, and which low hash bits occur.
+        self.tables = []
+        for width, found in sorted(by_width.items(), reverse=True):
+            keys, numbers, values = (np.array(c, k) for c, k in zip(zip(*sorted(found)), (np.uint64, np.int32, float)))
+            occurs = np.zeros(1 << 16, bool)
+            occurs[keys.astype(np.uint16)] = True
+            self.tables.append((width, keys, numbers, values, occurs))
 
     def forget(self) -> None:
         """Drop all remembered words, so that a waiting worker process holds little memory."""
-        self.known, self.older = {}, {}
+        self.known, self.older, self.searched = {}, {}, {}
 
     def _forward(self, word: str) -> tuple[list[float], list[list[tuple[int, float, int]]]]:
         """Best score from the start to every position, and the pieces (start, score, id) that end there."""
@@ -136,58 +156,83 @@ class PieceLattice:
                     second = score + best[start]
         return (best[size], tuple(ids)), max(0.0, best[size] - second)
 
-    def best_two_of_each(self, words: list[str]) -> list[tuple[bytes, float, float]]:
-        """``best_two`` for many words of one length at once.
+    def _edges(self, words: list[str], sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each width, widest first: places, words, ids and scores of the pieces found, in order of place and word.
 
-        Positions run along the first axis of all arrays and words along the second.
+        Every character is found at width 1; the id -1 stands for an unknown one.
         """
-        size, count = len(words[0]), len(words)
-        codes = _codes(words, size)
+        codes = _codes(words, int(sizes.max()))
         hashes = {1: codes}
-        for width in range(2, size + 1):
+        for width in range(2, min(len(codes), max((t[0] for t in self.tables), default=1)) + 1):
             hashes[width] = hashes[width - 1][:-1] * _BASE + codes[width - 1:]
-        scores, ids = {}, {}
-        for width, keys, numbers, values in self.tables:
-            if width <= size:
-                at = np.minimum(np.searchsorted(keys, hashes[width]), len(keys) - 1)
-                hit = keys[at] == hashes[width]
-                scores[width] = np.where(hit, values[at], self.worst if width == 1 else -np.inf)
-                ids[width] = np.where(hit, numbers[at], -1)
-        if 1 not in scores:
-            scores[1], ids[1] = np.full((size, count), self.worst), np.full((size, count), -1)
-
-        best = np.full((size + 1, count), -np.inf)
+        for width, keys, numbers, values, occurs in self.tables:
+            if 1 < width <= len(codes):
+                place, word = np.nonzero(occurs[hashes[width].astype(np.uint16)])
+                wanted = hashes[width][place, word]
+                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                hit = np.flatnonzero((keys[at] == wanted) & (place + width <= sizes[word]))
+                yield width, place[hit], word[hit], numbers[at[hit]], values[at[hit]]
+        place, word = np.nonzero(np.arange(len(codes))[:, None] < sizes)
+        number, value = np.full(len(place), -1, np.int32), np.full(len(place), self.worst)
+        if self.tables and self.tables[-1][0] == 1:
+            _, keys, numbers, values, _ = self.tables[-1]
+            wanted = codes[place, word]
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            hit = keys[at] == wanted
+            number[hit], value[hit] = numbers[at[hit]], values[at[hit]]
+        yield 1, place, word, number, value
+
+    def best_two_of_each(self, words: list[str]) -> list[tuple[bytes, float, float]]:
+        """``best_two`` for many words at once.
+
+        Positions run along the first axis of all tables and words along the second.
+        """
+        count, sizes = len(words), np.fromiter(map(len, words), np.int64, len(words))
+        size, every = int(sizes.max()), np.arange(count)
+        edges = list(self._edges(words, sizes))
+        widths = np.repeat([e[0] for e in edges], [len(e[1]) for e in edges])
+        numbers = np.concatenate([e[3] for e in edges])
+        #: The pieces that end at each position: start, words, scores and the number of the first edge.
+        into: list[list[tuple[int, np.ndarray, np.ndarray, int]]] = [[] for _ in range(size + 1)]
+        before = 0
+        for width, place, word, _, score in edges:
+            cuts = np.searchsorted(place, np.arange(size + 1)).tolist()
+            for start, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                if a < b:
+                    into[start + width].append((start, word[a:b], score[a:b], before + a))
+            before += len(place)
+
+        best, via = np.full((size + 1, count), -np.inf), np.zeros((size + 1, count), np.int64)
         best[0] = 0
-        widths, last = np.zeros((size + 1, count), np.int64), np.zeros((size + 1, count), np.int32)
         for end in range(1, size + 1):
-            for width in scores:
-                if width <= end:
-                    through = best[end - width] + scores[width][end - width]
-                    better = through > best[end]
-                    best[end][better], widths[end][better] = through[better], width
-                    last[end][better] = ids[width][end - width][better]
+            for start, who, score, first in into[end]:
+                through = best[start][who] + score
+                better = np.flatnonzero(through > best[end][who])
+                best[end][who[better]], via[end][who[better]] = through[better], first + better
         chosen = np.zeros((size + 1, count), bool)
-        chosen[size] = True
+        chosen[sizes, every] = True
         path = np.full((size, count), -2, np.int32)  # -1 stands for an unknown character
         for end in range(size, 0, -1):
             who = np.flatnonzero(chosen[end])
-            start = end - widths[end][who]
+            edge = via[end][who]
+            start = end - widths[edge]
             chosen[start, who] = True
-            path[start, who] = last[end][who]
+            path[start, who] = numbers[edge]
+        via[~chosen] = -1
         behind, second = np.full((size + 1, count), -np.inf), np.full(count, -np.inf)
-        behind[size] = 0
+        behind[sizes, every] = 0
         for end in range(size, 0, -1):
-            for width in scores:
-                if width <= end:
-                    start = end - width
-                    through = scores[width][start] + behind[end]
-                    np.maximum(behind[start], through, out=behind[start])
-                    other = ~chosen[end] | (widths[end] != width)
-                    np.maximum(second, np.where(other, through + best[start], -np.inf), out=second)
-        loss = np.maximum(0.0, best[size] - second).tolist()
+            for start, who, score, first in into[end]:
+                through = score + behind[end][who]
+                behind[start][who] = np.maximum(behind[start][who], through)
+                other = np.flatnonzero(via[end][who] != np.arange(first, first + len(who)))
+                who = who[other]
+                second[who] = np.maximum(second[who], through[other] + best[start][who])
+        total = best[sizes, every]
+        loss = np.maximum(0.0, total - second).tolist()
         path = path.T
         data, ends = path[path > -2].astype("<i4").tobytes(), (4 * np.cumsum((path > -2).sum(axis=1))).tolist()
-        out = [(data[a:b], score, less) for a, b, score, less in zip([0, *ends], ends, best[size].tolist(), loss)]
+        out = [(data[a:b], score, less) for a, b, score, less in zip([0, *ends], ends, total.tolist(), loss)]
         for i in np.flatnonzero((path == -1).any(axis=1)):
             spelt = [n for char, piece in zip(words[i], path[i].tolist()) if piece > -2
                      for n in ([piece] if piece >= 0 else self._spelt(char))]
@@ -225,21 +270,24 @@ class PieceLattice:
         new = words.difference(self.known)
         again = new.intersection(self.older)
         self.known.update((w, self.older[w]) for w in again)
-        groups: dict[int, list[str]] = {}
-        for word in new - again:
-            groups.setdefault(len(word), []).append(word)
-        for size, group in groups.items():
-            for at in range(0, len(group), GROUP):
-                some = group[at:at + GROUP]
-                if size <= LONGEST:
-                    self.known.update(zip(some, self.best_two_of_each(some)))
-                    continue
-                for word in some:
-                    (score, ids), loss = self.best_two(word)
-                    self.known[word] = (pack(f"<{len(ids)}i", *ids), score, loss)
+        fresh = sorted(new - again, key=len)
+        short = bisect_left(fresh, LONGEST, key=len)
+        for at in range(0, short, GROUP):
+            some = fresh[at:min(at + GROUP, short)]
+            self.known.update(zip(some, self.best_two_of_each([MARK + w for w in some])))
+        for word in fresh[short:]:
+            (score, ids), loss = self.best_two(MARK + word)
+            self.known[word] = (pack(f"<{len(ids)}i", *ids), score, loss)
 
     def units_of(self, text: str | None) -> list[str]:
-        return self.units.findall(MARK + text.replace(" ", MARK)) if text else []
+        """The units of a text, each without the word mark that it begins with."""
+        if not text:
+            return []
+        if self.units is None:
+            return [text.replace(" ", MARK)]
+        if text[0] == " " or "  " in text or MARK in text:
+            return self.units.findall(MARK + text.replace(" ", MARK))
+        return text.split(" ")
 
     def encode_all(self, texts: list[str | None], n: int = 1) -> list[list[tuple[float, bytes]]]:
         """The ``n`` best segmentations of each text."""
@@ -247,7 +295,7 @@ class PieceLattice:
         words = set().union(*units)
         self.learn(words)
         out = [self._best(u, n) for u in units]
-        for word in [w for w in words if len(w) > LONGEST]:
+        for word in [w for w in words if len(w) >= LONGEST]:
             del self.known[word]
         return out
 
@@ -255,25 +303,36 @@ class PieceLattice:
         """Score and little-endian 32-bit ids of the ``n`` best segmentations of a text."""
         return self.encode_all([text], n)[0]
 
+    def _others(self, word: str, n: int) -> list[Found]:
+        """The second to ``n``-th best segmentations of a word; those of short words are remembered."""
+        found = self.searched.get(word)
+        if found is None or len(found) != n:
+            found = self.search(MARK + word, n)
+            if len(word) < LONGEST:
+                if len(self.searched) >= SEARCHED:
+                    self.searched = {}
+                self.searched[word] = found
+        return found[1:]
+
     def _best(self, words: list[str], n: int) -> list[tuple[float, bytes]]:
         if not words:
             return [(0.0, b"")]
-        entries = list(map(self.known.__getitem__, words))
-        ids = [e[0] for e in entries]
-        total = sum([e[1] for e in entries])
+        ids, scores, losses = zip(*map(self.known.__getitem__, words))
+        total, data = sum(scores), b"".join(ids)
         ways: list[tuple[float, tuple]] = [(0.0, ())]
-        losses = [e[2] for e in entries]
-        for at in nsmallest(n - 1, range(len(words)), key=losses.__getitem__) if n > 1 else ():
+        for at in _smallest(losses, n - 1):
             if losses[at] == math.inf:
                 continue
-            others = [(entries[at][1] - s, ((at, i),)) for s, i in self.search(words[at], n)[1:]]
+            others = [(scores[at] - s, ((at, i),)) for s, i in self._others(words[at], n)]
             ways = nsmallest(n, [(a + b, x + y) for a, x in ways for b, y in [(0.0, ()), *others]])
+        begins = {at: sum(map(len, ids[:at])) for at in {at for _, changes in ways for at, _ in changes}}
         out = []
         for loss, changes in ways:
-            changed = ids.copy() if changes else ids
-            for at, other in changes:
-                changed[at] = np.array(other, "<i4").tobytes()
-            out.append((total - loss, b"".join(changed)))
+            changed = data
+            for at, other in sorted(changes, reverse=True):  # from the end, so that earlier places stay valid
+                begin = begins[at]
+                changed = b"".join((changed[:begin], pack(f"<{len(other)}i", *other), changed[begin + len(ids[at]):]))
+            out.append((total - loss, changed))
         return out
 
     def decode(self, ids: bytes) -> str:

@@ -155,6 +155,15 @@ def test_n_best_equal_enumeration():
         assert [s for s, _ in lattice.encode(text, 5)] == pytest.approx(wanted)
 
 
+def test_words_of_all_lengths_are_segmented_together():
+    scores = {"▁": -3.0, "a": -2.5, "b": -2.0, "ab": -3.5, "▁a": -4.0, "bab": -5.0, "▁ab": -6.5}
+    lattice = pieces.PieceLattice({p: (i, s) for i, (p, s) in enumerate(scores.items())}, unknown=9)
+    words = ["▁", "▁abab", "▁b", "▁a?b", "▁babbab", "▁ab"]
+    for word, (ids, score, loss) in zip(words, lattice.best_two_of_each(words)):
+        (best, wanted), less = lattice.best_two(word)
+        assert (np.frombuffer(ids, "<i4").tolist(), score, loss) == (list(wanted), pytest.approx(best), pytest.approx(less))
+
+
 def test_fingerprints_see_edits_and_find_all_near_ones(near):
     rows = simhash.compare_with_edits(near).collect()
     prints = np.array([[int(r.fingerprint[:16], 16), int(r.fingerprint[16:], 16)] for r in rows], np.uint64)
